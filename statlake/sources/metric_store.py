@@ -38,7 +38,7 @@ def create_metric_table(spark: SparkSession, path: str,
         return
     schema = METRIC_SCHEMA
     if "year" in partition_by:
-        schema = schema.add("year", T.IntegerType())
+        schema = T.StructType(METRIC_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
     (spark.createDataFrame([], schema).write.mode("append")
      .partitionBy(*partition_by).parquet(path))
 
