@@ -31,7 +31,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def scratch(spark) -> str:
-    """A fresh folder under the session's shared work folder."""
+    """A fresh folder under the session's shared work folder, as a plain local path."""
     from statlake.session import work_dir
 
-    return work_dir(spark, "test")
+    return work_dir(spark, "test").removeprefix("file:")
