@@ -57,28 +57,27 @@ def player_season_totals(current: DataFrame) -> DataFrame:
 def team_metric_win_correlation(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> DataFrame:
     """Per team and metric: Pearson correlation with the win indicator and the best predictor.
 
-    One grouped aggregate computes every metric's statistics side by side (no
-    row is repeated per metric); the long result is a few rows per team.
+    Each player-game becomes one (team, metric, x, y) row per metric inside the
+    scan stage; the partial aggregate then reduces them to one row per team and
+    metric per task, so the shuffle carries teams x metrics rows, not player rows.
     """
     y = outcome_value("outcome")
-    aggs = []
-    for i, m in enumerate(metrics):
-        x = F.col(m).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        # Pearson r as population covariance over both deviations; the guard
-        # below keeps the division away from constant or too-short series.
-        varies = (F.count_if(both) >= 2) & (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
-        r = F.when(varies, F.covar_pop(xs, ys) / (F.stddev_pop(xs) * F.stddev_pop(ys)))
-        aggs += [F.count_if(both).alias(f"n{i}"), r.alias(f"r{i}")]
-    wide = current.groupBy("team").agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(m).alias("metric_name"), F.col(f"n{i}").alias("n"),
-                 F.col(f"r{i}").alias("correlation"))
-        for i, m in enumerate(metrics)]))
-    long = wide.select("team", rows.alias("r")).select("team", "r.*")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(m).alias("metric_name"),
+                 F.col(m).cast("double").alias("x")) for i, m in enumerate(metrics)]))
+    long = current.select("team", y.alias("y"), pairs.alias("p")).select("team", "y", "p.*")
+    # Rows where either side is missing stay (so every team keeps all metrics)
+    # but are masked out of every statistic.
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    n = F.count_if(both)
+    varies = (n >= 2) & (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    # Pearson r as population covariance over both deviations, guarded against
+    # constant or too-short series.
+    r = F.when(varies, F.covar_pop(xs, ys) / (F.stddev_pop(xs) * F.stddev_pop(ys)))
+    full = long.groupBy("team", "pos", "metric_name").agg(n.alias("n"), r.alias("correlation"))
     best = Window.partitionBy("team").orderBy(F.desc_nulls_last("correlation"), "pos")
-    return (long.withColumn("is_best", (F.row_number().over(best) == 1)
+    return (full.withColumn("is_best", (F.row_number().over(best) == 1)
                             & F.col("correlation").isNotNull())
             .select("team", "metric_name", "n", "correlation", "is_best"))
 

@@ -76,25 +76,18 @@ def run_trailing_window_extract(spark: SparkSession, base: str, as_of: str = BOX
                       "asst_to", "minutes")
 
 
-def validate_box_scores(spark: SparkSession, box: DataFrame, clean_path: str,
-                        quarantine_path: str) -> DataFrame:
-    """Write clean rows to the box-score store and rule-breaking rows, with their reason,
-    to the quarantine folder; return both as read back."""
-    checked = ops.validation_reason(box).withColumn("_year", F.year("date"))
-    checked.persist()
-    try:
-        (checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
-         .partitionBy("_year").parquet(clean_path))
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path)).drop("_year")
+def validate_box_scores(spark: SparkSession, box: DataFrame, out: str) -> DataFrame:
+    """Write clean rows to ``out/target=clean`` and rule-breaking rows, with their reason,
+    to ``out/target=quarantine`` in one pass; return both as read back (``reason`` NULL
+    for clean rows)."""
+    checked = ops.validation_reason(box).withColumn(
+        "target", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    checked.repartition("target").write.mode("overwrite").partitionBy("target").parquet(out)
+    return spark.read.parquet(out).drop("target")
 
 
 def run_box_score_validation(spark: SparkSession, base: str) -> DataFrame:
-    root = work_dir(spark, "box-score-validation")
-    out = validate_box_scores(spark, landed(spark, base), f"{root}/clean", f"{root}/quarantine")
+    out = validate_box_scores(spark, landed(spark, base), work_dir(spark, "box-score-validation"))
     return out.select("slug", "date", "source_file", "outcome", "reason")
 
 

@@ -201,24 +201,18 @@ def run_top_symptoms(spark: SparkSession, base: str) -> DataFrame:
     return rp.top_symptoms(latest_symptom_rows(warehouse(spark, base)))
 
 
-def validate_symptom_reports(spark: SparkSession, reports: DataFrame, clean_path: str,
-                             quarantine_path: str) -> DataFrame:
-    """Write each valid report once to the clean table and the others, with their status,
-    to quarantine; return both as read back."""
-    checked = rp.symptom_report_status(reports)
-    checked.persist()
-    try:
-        checked.where(F.col("status") == "ok").write.mode("overwrite").parquet(clean_path)
-        checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(clean_path).unionByName(spark.read.parquet(quarantine_path))
+def validate_symptom_reports(spark: SparkSession, reports: DataFrame, out: str) -> DataFrame:
+    """Write each valid report once to ``out/target=clean`` and the others, with their
+    status, to ``out/target=quarantine`` in one pass; return both as read back."""
+    checked = rp.symptom_report_status(reports).withColumn(
+        "target", F.when(F.col("status") == "ok", "clean").otherwise("quarantine"))
+    checked.write.mode("overwrite").partitionBy("target").parquet(out)
+    return spark.read.parquet(out).drop("target")
 
 
 def run_symptom_report_validation(spark: SparkSession, base: str) -> DataFrame:
-    root = work_dir(spark, "symptom-validation")
     out = validate_symptom_reports(spark, warehouse(spark, base).symptom_reports,
-                                   f"{root}/clean", f"{root}/quarantine")
+                                   work_dir(spark, "symptom-validation"))
     return out.select("report_id", "user_id", "symptom_name", "status", "repeats")
 
 
