@@ -143,7 +143,7 @@ def run_approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return league.metric_quantiles(ops.dedup_metrics(ops.box_scores_to_metrics(landed(spark, base))))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Expected-result SQL (DuckDB) for the jobs above, over the landed tables as views.
 
 _COUNTER_LIST = ", ".join(COUNTERS)
 

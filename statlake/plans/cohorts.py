@@ -216,7 +216,7 @@ def run_symptom_report_validation(spark: SparkSession, base: str) -> DataFrame:
     return out.select("report_id", "user_id", "symptom_name", "status", "repeats")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the landed tables as views.
+# Expected-result SQL (DuckDB) for the jobs above, over the landed tables as views.
 
 _Q = {q: text for q, (text, _) in co.SURVEY_QUESTIONS.items()}
 

@@ -193,7 +193,7 @@ def run_box_score_history_backfill(spark: SparkSession, base: str) -> DataFrame:
                             f"{root}/export", BOX_AS_OF)
 
 
-# Reference SQL (DuckDB): the stored rows each load returns.
+# Expected-result SQL (DuckDB): the stored rows each load returns.
 
 _FINAL_DAY = (_date(BOX_AS_OF) - dt.timedelta(days=1)).isoformat()
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables.
+"""Each job against its expected-result SQL, run by DuckDB over the same Parquet tables.
 
 Results are compared as multisets of rows (floats to 9 significant digits).
 Store loads run at the smallest scale; everything else at sf0.01.
@@ -98,12 +98,12 @@ def _compare(spark, folder, run, sql):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_expected_sql(spark, data_dir, name):
     run, sql = CASES[name]
     _compare(spark, f"{data_dir}/sf0.01", run, sql)
 
 
 @pytest.mark.parametrize("name", sorted(STORE_CASES))
-def test_store_loads_match_reference_sql(spark, data_dir, name):
+def test_store_loads_match_expected_sql(spark, data_dir, name):
     run, sql = STORE_CASES[name]
     _compare(spark, f"{data_dir}/sf0.001", run, sql)

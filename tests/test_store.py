@@ -104,7 +104,8 @@ def test_feature_store_refuses_malformed(spark, scratch):
     store = f"{scratch}/fs"
     os.makedirs(store)
     with open(f"{store}/broken.json", "w") as f:
-        f.write('{"slug": "p1", "date": "2020-01-01", "metric_name"')  # deliberately truncated record
+        # Made up for the test: a deliberately truncated record.
+        f.write('{"slug": "p1", "date": "2020-01-01", "metric_name"')
     new = spark.createDataFrame([("p2", D(2020, 1, 2), "steals", 1.0)],
                                 "slug string, date date, metric_name string, value double")
     with pytest.raises(Exception):
