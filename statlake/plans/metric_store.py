@@ -8,6 +8,7 @@ copy, and days outside the load are never touched.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,8 @@ def _committed(spark: SparkSession, log: str) -> dict[int, dt.date]:
 
 
 def backfill_history(spark: SparkSession, landed: str, store: str, export: str | None,
-                     as_of=BOX_AS_OF, floor=HISTORY_FLOOR, stop_after: int | None = None) -> DataFrame:
+                     as_of=BOX_AS_OF, floor=HISTORY_FLOOR, stop_after: int | None = None,
+                     parallel_years: int = 4) -> DataFrame:
     """Rebuild the history ``[floor, as_of)`` year by year into a store partitioned by
     year and date, committing each finished year to ``<store>/_commits``.
 
@@ -113,20 +115,24 @@ def backfill_history(spark: SparkSession, landed: str, store: str, export: str |
     # The calendar years that hold games: at most one value per year reaches the driver.
     years = sorted(r[0] for r in box.select(F.year("date")).distinct().collect())
     done = _committed(spark, log)
-    loads = 0
-    for year in years:
-        if done.get(year, dt.date.min) >= hi:
-            continue
-        if stop_after is not None and loads >= stop_after:
-            break
+    remaining = [y for y in years if done.get(y, dt.date.min) < hi]
+    todo = remaining if stop_after is None else remaining[:stop_after]
+
+    def load_year(year: int) -> None:
         start, end = max(lo, dt.date(year, 1, 1)), min(hi, dt.date(year + 1, 1, 1))
         rows = box.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
         replace_year_days(ops.box_scores_to_metrics(rows), store)
-        spark.createDataFrame([(year, hi, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
-            .write.mode("append").parquet(log)
-        loads += 1
-    finished = stop_after is None or loads < stop_after
-    if export and finished:
+
+    # Year loads run a few at a time (each stages its own partitions); commits are
+    # appended strictly in year order, so a restart resumes after the last
+    # committed year and redoes at most the loads that were still in flight.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_years)) as pool:
+        pending = [(year, pool.submit(load_year, year)) for year in todo]
+        for year, future in pending:
+            future.result()
+            spark.createDataFrame([(year, hi, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
+                .write.mode("append").parquet(log)
+    if export and len(todo) == len(remaining):
         wide = ops.enrich_box_scores(box).select(*ENRICHED_COLUMNS).withColumn("year", F.year("date"))
         csv_export(wide.repartition("year"), export, partition_by="year")
     stored = T.StructType(METRIC_SCHEMA.fields + [T.StructField("year", T.IntegerType())])

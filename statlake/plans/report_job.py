@@ -9,6 +9,7 @@ short lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,13 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
     if micro_ids:
         tables["top_micro_interventions"] = rp.top_micro_interventions(treated, micro_ids)
 
-    for name, table in tables.items():
-        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+    def write(name: str) -> None:
+        tables[name].coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+
+    # The chart tables are independent small jobs; submitting a few at once keeps
+    # the cluster busy instead of waiting on each job's scheduling in turn.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, tables))
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows") for name in tables]
     summary = counts[0]
