@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,8 @@ def week_start(day: Column | str, start) -> Column:
 
 def week_spine(spark, start, end, name: str = "week") -> DataFrame:
     """One row per span start ``start + 7k`` before ``end``: a small parameter table."""
+    if dt.date.fromisoformat(str(end)) <= dt.date.fromisoformat(str(start)):
+        return spark.range(0).select(F.lit(None).cast("date").alias(name))
     return spark.range(1).select(F.explode(F.sequence(
         F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1),
         F.expr("INTERVAL 7 DAYS"))).alias(name))
