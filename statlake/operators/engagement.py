@@ -82,6 +82,11 @@ def feed_active_days(feed: DataFrame, tag: str, start, end) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("feed_days")))
 
 
+def _per_membership(rows: DataFrame) -> DataFrame:
+    times = F.coalesce(F.col("memberships"), F.lit(1))
+    return rows.withColumns({n: F.col(n) * times for _, n in ACTIVITY_SUMS})
+
+
 def _activity_sums(activity: DataFrame, group: Sequence) -> DataFrame:
     sums = []
     for column, name in ACTIVITY_SUMS:
@@ -93,24 +98,29 @@ def _activity_sums(activity: DataFrame, group: Sequence) -> DataFrame:
 
 
 def membership_names(users: DataFrame, memberships: DataFrame, pattern: str | None) -> DataFrame:
-    """Per user, the sorted names of their communities matching the ILIKE ``pattern``."""
+    """Per user, the sorted names of their communities matching the ILIKE ``pattern`` and
+    the number of such membership rows."""
     m = memberships if pattern is None else memberships.where(
         F.col("community_name").ilike(pattern))
     names = (m.groupBy("site_user_id")
-             .agg(F.array_sort(F.collect_set("community_name")).alias("community_names")))
+             .agg(F.array_sort(F.collect_set("community_name")).alias("community_names"),
+                  F.count(F.lit(1)).alias("memberships")))
     return users.select("user_id", "site_user_id").join(names, "site_user_id")
 
 
 def engagement_by_range(users: DataFrame, profiles: DataFrame, memberships: DataFrame,
                         activity: DataFrame, feed: DataFrame, start, end, tag: str,
-                        condition: str | None = None,
-                        community_pattern: str | None = None) -> DataFrame:
+                        condition: str | None = None, community_pattern: str | None = None,
+                        per_membership: bool = False) -> DataFrame:
     """Per condition-cohort user: 26 activity sums over ``[start, end)``, community names
     and feed active days (0 when none); ``week`` is ``start`` as text.
 
     Activity is summed per user before any join, so no join multiplies it.
-    With a ``community_pattern`` only users in a matching community are kept;
-    without one, users outside any community stay with NULL names.
+    ``per_membership=True`` instead counts the sums once per matching membership
+    row (once for a user with none), as a report joining activity to
+    memberships row by row would. With a ``community_pattern`` only users in a
+    matching community are kept; without one, users outside any community stay
+    with NULL names.
     """
     from statlake.operators.cohorts import condition_cohort
 
@@ -118,21 +128,22 @@ def engagement_by_range(users: DataFrame, profiles: DataFrame, memberships: Data
               .where(F.col("user_id").isNotNull()).select("user_id", "site_user_id"))
     sums = _activity_sums(activity.where(in_range("calendar_date", start, end)), ["user_id"])
     names = membership_names(users, memberships, community_pattern).select(
-        "user_id", "community_names")
+        "user_id", "community_names", "memberships")
     days = feed_active_days(feed, tag, start, end)
     how = "left" if community_pattern is None else "inner"
     out = (cohort.join(sums, "user_id").join(names, "user_id", how)
            .join(days, "site_user_id", "left")
            .withColumn("feed_days", F.coalesce("feed_days", F.lit(0)))
            .withColumn("week", F.lit(str(start))))
+    out = _per_membership(out) if per_membership else out
     return out.select("week", "user_id", "site_user_id", "community_names",
                       *[n for _, n in ACTIVITY_SUMS], "feed_days")
 
 
 def weekly_engagement(users: DataFrame, profiles: DataFrame, memberships: DataFrame,
-                      activity: DataFrame, feed: DataFrame, start, end, tag: str,
-                      condition: str | None = None,
-                      community_pattern: str | None = None) -> DataFrame:
+                        activity: DataFrame, feed: DataFrame, start, end, tag: str,
+                        condition: str | None = None, community_pattern: str | None = None,
+                        per_membership: bool = False) -> DataFrame:
     """``engagement_by_range`` per seven-day span from ``start``, in one pass over activity."""
     from statlake.operators.cohorts import condition_cohort
 
@@ -142,7 +153,7 @@ def weekly_engagement(users: DataFrame, profiles: DataFrame, memberships: DataFr
             .withColumn("week_of", week_start("calendar_date", start)))
     sums = _activity_sums(rows, ["user_id", "week_of"])
     names = membership_names(users, memberships, community_pattern).select(
-        "user_id", "community_names")
+        "user_id", "community_names", "memberships")
     days = (feed_days(feed, tag, start, end).withColumn("week_of", week_start("day", start))
             .groupBy("site_user_id", "week_of").agg(F.count(F.lit(1)).alias("feed_days")))
     how = "left" if community_pattern is None else "inner"
@@ -150,6 +161,7 @@ def weekly_engagement(users: DataFrame, profiles: DataFrame, memberships: DataFr
            .join(days, ["site_user_id", "week_of"], "left")
            .withColumn("feed_days", F.coalesce("feed_days", F.lit(0)))
            .withColumn("week", F.col("week_of").cast("string")))
+    out = _per_membership(out) if per_membership else out
     return out.select("week", "user_id", "site_user_id", "community_names",
                       *[n for _, n in ACTIVITY_SUMS], "feed_days")
 
