@@ -16,6 +16,7 @@ from statlake.operators import league
 from statlake.session import prepare, work_dir
 from statlake.sources.files import csv_export, csv_scan
 from statlake.sources.keyed_table import upsert
+from statlake.sources.metric_store import balanced_by
 from statlake.sources.tables import BOX_SCORE_SCHEMA, COUNTERS, read_box_scores, table_path
 
 BOX_AS_OF = "2020-09-10"
@@ -63,7 +64,7 @@ def export_trailing_windows(spark: SparkSession, box: DataFrame, out: str, as_of
     """Write the enriched rows of the last 7, 15 and 30 days as one headed CSV folder per
     window (``window_days=N``), then read them back."""
     rows = ops.enrich_box_scores(ops.trailing_windows(box, as_of))
-    csv_export(rows.select("window_days", *ENRICHED_COLUMNS).repartition("window_days"), out,
+    csv_export(balanced_by(rows.select("window_days", *ENRICHED_COLUMNS), "window_days"), out,
                partition_by="window_days")
     schema = ops.enrich_box_scores(spark.createDataFrame([], BOX_SCORE_SCHEMA)).select(
         *ENRICHED_COLUMNS).schema.add("window_days", T.IntegerType())
@@ -82,7 +83,8 @@ def validate_box_scores(spark: SparkSession, box: DataFrame, out: str) -> DataFr
     for clean rows)."""
     checked = ops.validation_reason(box).withColumn(
         "target", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    checked.repartition("target").write.mode("overwrite").partitionBy("target").parquet(out)
+    # Written straight from the scan tasks: each task adds at most one file per target.
+    checked.write.mode("overwrite").partitionBy("target").parquet(out)
     return spark.read.parquet(out).drop("target")
 
 

@@ -21,7 +21,7 @@ from statlake.plans.box_scores import BOX_AS_OF, ENRICHED_COLUMNS, LONG_METRICS_
 from statlake.session import prepare, work_dir
 from statlake.sources.files import csv_export, csv_scan, json_store_append, json_store_scan
 from statlake.sources.metric_store import (
-    METRIC_SCHEMA, append_metrics, create_metric_table, newest_stored_date, read_metric_store,
+    METRIC_SCHEMA, append_metrics, balanced_by, create_metric_table, newest_stored_date, read_metric_store,
     replace_days, replace_year_days)
 from statlake.sources.tables import BOX_SCORE_SCHEMA, read_box_scores, table_path
 
@@ -134,7 +134,7 @@ def backfill_history(spark: SparkSession, landed: str, store: str, export: str |
                 .write.mode("append").parquet(log)
     if export and len(todo) == len(remaining):
         wide = ops.enrich_box_scores(box).select(*ENRICHED_COLUMNS).withColumn("year", F.year("date"))
-        csv_export(wide.repartition("year"), export, partition_by="year")
+        csv_export(balanced_by(wide, "year"), export, partition_by="year")
     stored = T.StructType(METRIC_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
     return (spark.read.schema(stored).parquet(store)
             .where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators.generic import latest_per_key
+from statlake.sources.metric_store import balanced_by
 
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -41,5 +42,5 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     rest = [c for c in columns if c not in keys]
     rank = [*precedence, F.col("_from_batch")]
     merged = latest_per_key(incoming, keys, rank, rest).select(*columns)
-    (merged.repartition(*partition_by).write.option("partitionOverwriteMode", "dynamic")
+    (balanced_by(merged, *partition_by).write.option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy(*partition_by).parquet(path))

@@ -51,26 +51,34 @@ def read_metric_store(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], METRIC_SCHEMA)
 
 
-def replace_days(metrics: DataFrame, path: str) -> None:
-    """Overwrite the date partitions present in ``metrics``; others stay untouched.
+def balanced_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by ``cols`` before a partitioned write, with sizes left to Spark.
 
-    Rows are clustered by date first so each day lands in one file.
+    The rebalance hint shuffles by the columns, then adaptive execution merges
+    small partitions and splits any partition larger than the advisory size, so
+    a day holding a large share of the rows is written by several tasks rather
+    than one, while small days still land in few files.
     """
-    (metrics.select(*METRIC_COLUMNS).repartition("date").write
+    return df.hint("rebalance", *cols)
+
+
+def replace_days(metrics: DataFrame, path: str) -> None:
+    """Overwrite the date partitions present in ``metrics``; others stay untouched."""
+    (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("date").parquet(path))
 
 
 def append_metrics(metrics: DataFrame, path: str) -> None:
     """Append long rows; repeats are kept."""
-    (metrics.select(*METRIC_COLUMNS).repartition("date").write.mode("append")
+    (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write.mode("append")
      .partitionBy("date").parquet(path))
 
 
 def replace_year_days(metrics: DataFrame, path: str) -> None:
     """Overwrite the (year, date) partitions present in ``metrics``."""
-    (metrics.select(*METRIC_COLUMNS).withColumn("year", F.year("date"))
-     .repartition("year", "date").write
+    (balanced_by(metrics.select(*METRIC_COLUMNS).withColumn("year", F.year("date")), "year", "date")
+     .write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("year", "date").parquet(path))
 
