@@ -122,10 +122,14 @@ def trailing_windows(box: DataFrame, as_of, windows: Sequence[int] = (7, 15, 30)
 
 
 def observations_by_date(metrics: DataFrame, metrics_order: Sequence[str] = METRICS) -> DataFrame:
-    """Long rows sorted by date, slug, then the storage order of metrics."""
+    """Long rows sorted by date, slug, then the storage order of metrics.
+
+    Two values for one player, day and metric (a corrected landing) follow in
+    value order, NULL first, so the order is fully determined.
+    """
     pos = F.array_position(F.array(*[F.lit(m) for m in metrics_order]), F.col("metric_name"))
     return (metrics.withColumn("_metric_pos", pos)
-            .orderBy("date", "slug", "_metric_pos").drop("_metric_pos"))
+            .orderBy("date", "slug", "_metric_pos", F.asc_nulls_first("value")).drop("_metric_pos"))
 
 
 def last_loaded_date(metrics: DataFrame) -> DataFrame:

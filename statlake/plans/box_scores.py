@@ -184,6 +184,10 @@ LEADERBOARDS_SQL = (
     "FROM d WHERE metric_name IN ('points', 'total_rebounds', 'offensive_rebounds', 'asst_to', 'minutes')) "
     "SELECT metric_name, rank, slug, \"date\", value FROM r WHERE rank <= 9")
 
+OBSERVATIONS_BY_DATE_SQL = (
+    f"SELECT slug, \"date\", metric_name, value FROM ({LONG_METRICS_SQL}) ORDER BY \"date\", slug, "
+    f"list_position([{', '.join(repr(m) for m in METRICS)}], metric_name), value NULLS FIRST")
+
 LAST_GAME_DAY_SQL = (
     f"SELECT slug, \"date\", outcome, points, total_rebounds, asst_to, minutes FROM ({ENRICHED_BOX_SCORES_SQL}) "
     f"WHERE \"date\" = (SELECT max(\"date\") FROM box_scores WHERE \"date\" < DATE '{BOX_AS_OF}')")

@@ -23,6 +23,7 @@ CASES = {
     "unpivot_metrics": (bx.run_unpivot_metrics, bx.LONG_METRICS_SQL),
     "dedup_metrics": (bx.run_dedup_metrics, bx.DISTINCT_METRICS_SQL),
     "metric_leaderboards": (bx.run_metric_leaderboards, bx.LEADERBOARDS_SQL),
+    "observations_by_date": (bx.run_observations_by_date, bx.OBSERVATIONS_BY_DATE_SQL),
     "last_game_day": (bx.run_last_game_day, bx.LAST_GAME_DAY_SQL),
     "trailing_window_extract": (bx.run_trailing_window_extract, bx.TRAILING_WINDOWS_SQL),
     "box_score_validation": (bx.run_box_score_validation, bx.BOX_SCORE_REASONS_SQL),
