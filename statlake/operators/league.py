@@ -142,11 +142,12 @@ def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS
 
 def metric_quantiles(metrics: DataFrame, probabilities: Sequence[float] = (0.25, 0.5, 0.75, 0.99),
                      names: Sequence[str] = ("q25", "q50", "q75", "q99"),
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 1000) -> DataFrame:
     """Per metric: exact count and approximate quantiles of the non-NULL values.
 
     ``percentile_approx`` keeps a mergeable sketch per task; its rank error is
-    at most n / accuracy.
+    at most n / accuracy, 0.1% of n by default, ten times inside a 1% rank
+    tolerance while keeping each sketch small.
     """
     q = F.percentile_approx("value", list(probabilities), accuracy)
     agg = (metrics.where(F.col("value").isNotNull()).groupBy("metric_name")

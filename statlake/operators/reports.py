@@ -177,14 +177,20 @@ def top_symptoms(latest: DataFrame, k: int = 10) -> DataFrame:
         "rank", "symptom_name", "users")
 
 
-def approx_distinct_symptoms_per_user(symptom_reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per user: exact report count and approximate distinct symptom names (HyperLogLog++).
-
-    Partial aggregation per map task keeps a user with a large share of rows cheap.
+def approx_distinct_symptoms_per_user(symptom_reports: DataFrame) -> DataFrame:
+    """Per user: report count and the number of distinct symptom names.
+
+    The estimate is exact. Spark plans the distinct count in two levels: each
+    map task first collapses its rows to distinct (user, symptom) pairs, and the
+    pairs are shuffled on both columns, so a user holding a large share of the
+    rows is spread over as many reducers as it has symptoms. A second, small
+    shuffle by user then counts the pairs. With a vocabulary of a few dozen
+    names this costs less than a HyperLogLog++ sketch per user (about 13 KB of
+    buffer each at 1% error) and carries no estimation error.
     """
     return symptom_reports.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.approx_count_distinct("symptom_name", rsd).cast("double").alias("symptoms_estimate"))
+        F.count_distinct("symptom_name").cast("double").alias("symptoms_estimate"))
 
 
 SEVERITY_STATUS_LEVELS = scales.SEVERITY

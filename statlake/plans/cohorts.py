@@ -469,3 +469,8 @@ SYMPTOM_REPORT_STATUS_SQL = (
     "WHEN any_value(symptom_severity_label) IS NOT NULL AND any_value(symptom_severity_label) "
     "NOT IN ('None', 'Mild', 'Moderate', 'Severe') THEN 'unknown_severity' ELSE 'ok' END AS status, "
     "count(*) AS repeats FROM symptom_reports GROUP BY report_id")
+
+DISTINCT_SYMPTOMS_PER_USER_SQL = (
+    "SELECT user_id, count(*) AS reports, "
+    "CAST(count(DISTINCT symptom_name) AS DOUBLE) AS symptoms_estimate "
+    "FROM symptom_reports GROUP BY user_id")

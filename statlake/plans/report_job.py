@@ -62,8 +62,11 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
     if micro_ids:
         tables["top_micro_interventions"] = rp.top_micro_interventions(treated, micro_ids)
 
+    # No coalesce(1): it would fold into the aggregation before it and run that
+    # stage's whole shuffle read in one task. Adaptive execution already merges
+    # the small partitions of these chart tables into few files.
     def write(name: str) -> None:
-        tables[name].coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+        tables[name].write.mode("overwrite").parquet(f"{out}/{name}")
 
     # The chart tables are independent small jobs; submitting a few at once keeps
     # the cluster busy instead of waiting on each job's scheduling in turn.

@@ -60,6 +60,8 @@ CASES = {
     "top_treatments": (ch.run_top_treatments, ch.TOP_TREATMENTS_SQL),
     "top_symptoms": (ch.run_top_symptoms, ch.TOP_SYMPTOMS_SQL),
     "symptom_report_validation": (ch.run_symptom_report_validation, ch.SYMPTOM_REPORT_STATUS_SQL),
+    "approx_distinct_symptoms_per_user": (ch.run_approx_distinct_symptoms_per_user,
+                                          ch.DISTINCT_SYMPTOMS_PER_USER_SQL),
     "publication_index": (ct.run_publication_index, ct.PUBLICATION_INDEX_SQL),
 }
 
