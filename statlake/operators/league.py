@@ -109,28 +109,34 @@ def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS
 
     Player lines are summed per team-game; each metric is standardized over all
     team-games; a game pairs the winning and losing team-games of one date and
-    team pair. Per metric, the ``k`` largest gaps are reported.
+    team pair. Per metric, the ``k`` largest gaps are reported, ties to the
+    earlier date, then the winner's name.
+
+    The mean cancels in a difference of standardized values, so the gap is the
+    raw difference over the population deviation. Equal raw gaps then give
+    bit-identical gaps and the tie-break is exact, not subject to rounding.
     """
     sums = [F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
     tg = (current.groupBy("date", "team", "opponent")
           .agg(F.max(outcome_value("outcome") == 1.0).alias("won"),
                F.max(outcome_value("outcome") == 0.0).alias("lost"), *sums))
-    # One row of means and deviations, computed in a single pass and used as literals.
-    stats = tg.agg(*[F.avg(m).alias(f"mu_{m}") for m in metrics],
-                   *[F.stddev_pop(m).alias(f"sd_{m}") for m in metrics]).first()
-    z = [(F.lit(None).cast("double") if not stats[f"sd_{m}"]
-          else (F.col(m) - stats[f"mu_{m}"]) / stats[f"sd_{m}"]).alias(m) for m in metrics]
-    scored = tg.select("date", "team", "opponent", "won", "lost", *z)
-    winners = scored.where(F.col("won") & ~F.col("lost")).alias("w")
-    losers = scored.where(F.col("lost") & ~F.col("won")).alias("l")
+    # One row of deviations over all team-games, computed in a single pass and used as literals.
+    sd = tg.agg(*[F.stddev_pop(m).alias(m) for m in metrics]).first()
+    winners = tg.where(F.col("won") & ~F.col("lost")).alias("w")
+    losers = tg.where(F.col("lost") & ~F.col("won")).alias("l")
     games = winners.join(losers, (F.col("w.date") == F.col("l.date"))
                          & (F.col("w.opponent") == F.col("l.team"))
                          & (F.col("w.team") == F.col("l.opponent")))
+
+    def gap(m: str):
+        if not sd[m]:
+            return F.lit(None).cast("double")
+        return (F.col(f"w.{m}") - F.col(f"l.{m}")) / F.lit(sd[m])
+
     long = games.select(
         F.col("w.date").alias("date"), F.col("w.team").alias("winner"),
         F.col("l.team").alias("loser"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric_name"),
-                                     (F.col(f"w.{m}") - F.col(f"l.{m}")).alias("gap"))
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric_name"), gap(m).alias("gap"))
                             for m in metrics])).alias("g")).select(
         "date", "winner", "loser", "g.metric_name", "g.gap")
     long = long.where(F.col("gap").isNotNull())

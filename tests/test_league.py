@@ -88,3 +88,39 @@ def test_quantiles_within_rank_error(spark, data_dir):
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.99, r.q99)):
             lo, hi = sum(v < q for v in vs), sum(v <= q for v in vs)
             assert lo - 0.01 * r.n <= p * r.n <= hi + 0.01 * r.n
+
+
+def test_largest_rescaled_gap_matches_brute_force(spark, data_dir):
+    box = read_box_scores(spark, f"{data_dir}/sf0.1/box_scores.parquet")
+    current = league.current_enriched(box).cache()
+    got = {(r.metric_name, r.rank): (r.date, r.winner, r.loser, r.gap)
+           for r in league.largest_rescaled_gap(current).collect()}
+    metrics = league.PREDICTORS
+    rows = current.select("date", "team", "opponent", outcome_value("outcome").alias("y"),
+                          *metrics).collect()
+    games = {}
+    for r in rows:
+        g = games.setdefault((r.date, r.team, r.opponent),
+                             {"won": False, "lost": False, **{m: None for m in metrics}})
+        g["won"] |= r.y == 1.0
+        g["lost"] |= r.y == 0.0
+        for m in metrics:
+            if r[m] is not None:
+                g[m] = (g[m] or 0.0) + float(r[m])
+    want = {}
+    for m in metrics:
+        sd = np.array([g[m] for g in games.values() if g[m] is not None]).std()
+        gaps = []
+        for (date, team, opp), g in games.items():
+            other = games.get((date, opp, team))
+            if g["won"] and not g["lost"] and other and other["lost"] and not other["won"]:
+                if sd and g[m] is not None and other[m] is not None:
+                    # Sums are whole numbers, so raw differences order ties exactly.
+                    gaps.append((-(g[m] - other[m]), date, team, opp))
+        for rank, (neg, date, team, opp) in enumerate(sorted(gaps)[:10], start=1):
+            want[(m, rank)] = (date, team, opp, -neg / sd)
+    assert got.keys() == want.keys()
+    for key, (date, winner, loser, gap) in want.items():
+        assert got[key][:3] == (date, winner, loser)
+        assert got[key][3] == pytest.approx(gap, rel=1e-9, abs=1e-9)
+    current.unpersist()
