@@ -13,6 +13,12 @@ from statlake.operators.boxscore import current_box_scores, enrich_box_scores
 # The 18 metrics other than the outcome, in storage order.
 PREDICTORS = [m for m in METRICS if m != "outcome"]
 
+# The metrics that explain a win: all but points, which decide it by definition.
+EDGE_METRICS = [m for m in PREDICTORS if m != "points"]
+
+# Trailing spans, in days, for team form.
+TRAILING_DAYS = (7, 15, 30)
+
 
 def current_enriched(box: DataFrame) -> DataFrame:
     """Current landing of every player-game, enriched."""
@@ -54,28 +60,34 @@ def player_season_totals(current: DataFrame) -> DataFrame:
         F.when(games > 0, F.col("_minutes") / games).alias("minutes_per_game"))
 
 
-def team_metric_win_correlation(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> DataFrame:
-    """Per team and metric: Pearson correlation with the win indicator and the best predictor.
+def _win_correlations(current: DataFrame, keys: Sequence[str],
+                      metrics: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and metric: n and the Pearson correlation of the metric with winning.
 
-    Each player-game becomes one (team, metric, x, y) row per metric inside the
-    scan stage; the partial aggregate then reduces them to one row per team and
-    metric per task, so the shuffle carries teams x metrics rows, not player rows.
+    Each player-game becomes one (metric, x, y) row per metric inside the scan
+    stage; the partial aggregate then reduces them to one row per key and
+    metric per task, so the shuffle carries keys x metrics rows, not player rows.
+    Rows where either side is missing stay (so every key keeps all metrics)
+    but are masked out of every statistic. The correlation is NULL when fewer
+    than two pairs remain or either side is constant.
     """
     y = outcome_value("outcome")
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(m).alias("metric_name"),
                  F.col(m).cast("double").alias("x")) for i, m in enumerate(metrics)]))
-    long = current.select("team", y.alias("y"), pairs.alias("p")).select("team", "y", "p.*")
-    # Rows where either side is missing stay (so every team keeps all metrics)
-    # but are masked out of every statistic.
+    long = current.select(*keys, y.alias("y"), pairs.alias("p")).select(*keys, "y", "p.*")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     xs, ys = F.when(both, F.col("x")), F.when(both, F.col("y"))
     n = F.count_if(both)
     varies = (n >= 2) & (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
-    # Pearson r as population covariance over both deviations, guarded against
-    # constant or too-short series.
+    # Pearson r as population covariance over both deviations.
     r = F.when(varies, F.covar_pop(xs, ys) / (F.stddev_pop(xs) * F.stddev_pop(ys)))
-    full = long.groupBy("team", "pos", "metric_name").agg(n.alias("n"), r.alias("correlation"))
+    return long.groupBy(*keys, "pos", "metric_name").agg(n.alias("n"), r.alias("correlation"))
+
+
+def team_metric_win_correlation(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Per team and metric: Pearson correlation with the win indicator and the best predictor."""
+    full = _win_correlations(current, ["team"], metrics)
     best = Window.partitionBy("team").orderBy(F.desc_nulls_last("correlation"), "pos")
     return (full.withColumn("is_best", (F.row_number().over(best) == 1)
                             & F.col("correlation").isNotNull())
@@ -89,32 +101,36 @@ def team_games(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("player_rows"))
 
 
-def trailing_team_wins(current: DataFrame, days: int = 30) -> DataFrame:
-    """Per team and game day: games and wins in the ``days`` days ending that day.
+def trailing_team_wins(current: DataFrame, days: Sequence[int] = TRAILING_DAYS) -> DataFrame:
+    """Per team and game day: games and wins in the 7, 15 and 30 days ending that day.
 
-    The window frame is a range over day numbers, so gaps between games are
-    handled exactly; it runs over team-games, not player rows.
+    Each frame is a range over day numbers, so gaps between games are handled
+    exactly. All frames share one partitioning and order, so Spark computes
+    them in a single window pass over team-games, not player rows.
     """
-    games = team_games(current).withColumn("_day", F.unix_date("date"))
-    frame = Window.partitionBy("team").orderBy("_day").rangeBetween(-(days - 1), 0)
-    return games.select(
-        "team", "date", F.coalesce("won", F.lit(False)).alias("won"),
-        F.count(F.lit(1)).over(frame).alias(f"games_{days}d"),
-        F.count_if(F.coalesce("won", F.lit(False))).over(frame).alias(f"wins_{days}d"))
-
-
-def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS,
-                         k: int = 10) -> DataFrame:
-    """Games with the largest winner-minus-loser gap in a metric, in standard deviations.
-
-    Player lines are summed per team-game; each metric is standardized over all
-    team-games; a game pairs the winning and losing team-games of one date and
-    team pair. Per metric, the ``k`` largest gaps are reported, ties to the
-    earlier date, then the winner's name.
-
-    The mean cancels in a difference of standardized values, so the gap is the
-    raw difference over the population deviation. Equal raw gaps then give
-    bit-identical gaps and the tie-break is exact, not subject to rounding.
+    if isinstance(days, int):
+        days = (days,)
+    games = (team_games(current).withColumn("_day", F.unix_date("date"))
+             .withColumn("won", F.coalesce("won", F.lit(False))))
+    by_team = Window.partitionBy("team").orderBy("_day")
+    cols = []
+    for d in days:
+        frame = by_team.rangeBetween(-(d - 1), 0)
+        cols += [F.count(F.lit(1)).over(frame).alias(f"games_{d}d"),
+                 F.count_if("won").over(frame).alias(f"wins_{d}d")]
+    return games.select("team", "date", "won", *cols)
+
+
+def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> DataFrame:
+    """One row per decided game: date, winner, loser and one rescaled gap column per metric.
+
+    Player lines are summed per team-game. A game pairs the winning and losing
+    team-games of one date and team pair; team-games that both won and lost, or
+    whose opponent was not landed, are left out. Each metric's gap is the
+    winner-minus-loser difference of standardized team-game sums, which equals
+    the raw difference over the population deviation of all team-games (the
+    mean cancels). Equal raw gaps therefore give bit-identical values. A metric
+    that never varies has a NULL gap.
     """
     sums = [F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
     tg = (current.groupBy("date", "team", "opponent")
@@ -133,12 +149,21 @@ def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS
             return F.lit(None).cast("double")
         return (F.col(f"w.{m}") - F.col(f"l.{m}")) / F.lit(sd[m])
 
-    long = games.select(
-        F.col("w.date").alias("date"), F.col("w.team").alias("winner"),
-        F.col("l.team").alias("loser"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric_name"), gap(m).alias("gap"))
-                            for m in metrics])).alias("g")).select(
-        "date", "winner", "loser", "g.metric_name", "g.gap")
+    return games.select(F.col("w.date").alias("date"), F.col("w.team").alias("winner"),
+                        F.col("l.team").alias("loser"), *[gap(m).alias(m) for m in metrics])
+
+
+def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS,
+                         k: int = 10) -> DataFrame:
+    """Per metric, the ``k`` decided games with the largest rescaled winner-minus-loser gap.
+
+    Ties go to the earlier date, then the winner's name. ``row_number <= k``
+    lets Spark keep only k rows per metric in each task before the shuffle.
+    """
+    games = decided_games(current, metrics)
+    long = games.select("date", "winner", "loser", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("gap")) for m in metrics]))
+        .alias("g")).select("date", "winner", "loser", "g.metric_name", "g.gap")
     long = long.where(F.col("gap").isNotNull())
     w = Window.partitionBy("metric_name").orderBy(F.desc("gap"), "date", "winner")
     return (long.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -146,6 +171,54 @@ def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS
             .select("metric_name", "rank", "date", "winner", "loser", "gap"))
 
 
+def game_winning_edge(current: DataFrame, metrics: Sequence[str] = EDGE_METRICS) -> DataFrame:
+    """Per decided game, the metric in which the winner beat the loser by the most.
+
+    Gaps are rescaled as in ``decided_games``; points are left out because they
+    decide the game by definition. Ties go to the first metric in list order. The
+    choice is an ``array_max`` over (gap, position) pairs within each row, so
+    no shuffle is added after the join that pairs the two teams. Games with no
+    computable gap keep a row with NULL metric and gap.
+    """
+    games = decided_games(current, metrics)
+    pairs = F.array(*[F.struct(F.col(m).alias("gap"), F.lit(-i).alias("order"),
+                               F.lit(m).alias("metric_name")) for i, m in enumerate(metrics)])
+    best = F.array_max(F.filter(pairs, lambda p: p["gap"].isNotNull()))
+    return games.select("date", "winner", "loser", best.alias("b")).select(
+        "date", "winner", "loser", "b.metric_name", "b.gap")
+
+
+def trailing_team_best_predictor(current: DataFrame, as_of,
+                                 days: Sequence[int] = TRAILING_DAYS,
+                                 metrics: Sequence[str] = EDGE_METRICS) -> DataFrame:
+    """Per trailing span and team, the metric that goes most with winning.
+
+    A span of ``d`` days holds the ``d`` days before ``as_of``. Only rows of the
+    longest span are read (the date filter reaches the scan); each row is
+    copied once into every span that holds it, then correlations are computed
+    per (span, team, metric) exactly as in ``team_metric_win_correlation``.
+    The best metric per (span, team) is a grouped max over (correlation,
+    position), ties to the first metric in list order; a team with no
+    computable correlation in a span keeps a row with NULL metric.
+    Points are left out, as a team's points decide its wins.
+    """
+    end = F.lit(as_of).cast("date")
+    age = F.datediff(end, F.col("date"))
+    recent = current.where((F.col("date") < end) & (F.col("date") >= F.date_sub(end, max(days))))
+    spans = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d >= age)
+    rows = recent.select(F.explode(spans).alias("span_days"), *current.columns)
+    corr = _win_correlations(rows, ["span_days", "team"], metrics)
+    best = F.max(F.struct(F.col("correlation"), (-F.col("pos")).alias("order"),
+                          F.col("metric_name"), F.col("n")))
+    out = corr.groupBy("span_days", "team").agg(best.alias("b"))
+    known = F.col("b.correlation").isNotNull()
+    return out.select(
+        F.col("span_days").cast("int"), "team",
+        F.when(known, F.col("b.metric_name")).alias("metric_name"),
+        F.when(known, F.col("b.n")).alias("n"),
+        F.col("b.correlation").alias("correlation"))
+
+
 def metric_quantiles(metrics: DataFrame, probabilities: Sequence[float] = (0.25, 0.5, 0.75, 0.99),
                      names: Sequence[str] = ("q25", "q50", "q75", "q99"),
                      accuracy: int = 1000) -> DataFrame:

@@ -137,6 +137,15 @@ def run_largest_rescaled_gap(spark: SparkSession, base: str) -> DataFrame:
     return league.largest_rescaled_gap(league.current_enriched(landed(spark, base)))
 
 
+def run_game_winning_edge(spark: SparkSession, base: str) -> DataFrame:
+    return league.game_winning_edge(league.current_enriched(landed(spark, base)))
+
+
+def run_trailing_team_best_predictor(spark: SparkSession, base: str) -> DataFrame:
+    return league.trailing_team_best_predictor(league.current_enriched(landed(spark, base)),
+                                               BOX_AS_OF)
+
+
 def run_win_predictor_ranking(spark: SparkSession, base: str) -> DataFrame:
     return league.win_predictor_ranking(league.current_enriched(landed(spark, base)))
 
@@ -242,3 +251,24 @@ PLAYER_SEASON_TOTALS_SQL = (
     "SELECT slug, season, games, points, total_rebounds, assists, "
     "CASE WHEN games > 0 THEN points / games END AS points_per_game, "
     "CASE WHEN games > 0 THEN m / games END AS minutes_per_game FROM g")
+
+_EDGE_SUMS_SQL = ", ".join(f"sum(CAST({m} AS DOUBLE)) AS {m}" for m in league.EDGE_METRICS)
+_EDGE_SDS_SQL = ", ".join(f"stddev_pop({m}) AS {m}" for m in league.EDGE_METRICS)
+_EDGE_GAPS_SQL = ", ".join(f"(w.{m} - l.{m}) / nullif(sd.{m}, 0) AS {m}" for m in league.EDGE_METRICS)
+_EDGE_LONG_SQL = " UNION ALL ".join(
+    f"SELECT \"date\", winner, loser, {i} AS pos, '{m}' AS metric_name, {m} AS gap FROM g"
+    for i, m in enumerate(league.EDGE_METRICS))
+
+GAME_WINNING_EDGE_SQL = (
+    f"WITH tg AS (SELECT \"date\", team, opponent, bool_or(({OUTCOME_VALUE_SQL_EXPR}) = 1.0) AS won, "
+    f"bool_or(({OUTCOME_VALUE_SQL_EXPR}) = 0.0) AS lost, {_EDGE_SUMS_SQL} "
+    f"FROM ({_CURRENT_ENRICHED_SQL}) GROUP BY \"date\", team, opponent), "
+    f"sd AS (SELECT {_EDGE_SDS_SQL} FROM tg), "
+    f"g AS (SELECT w.\"date\", w.team AS winner, l.team AS loser, {_EDGE_GAPS_SQL} "
+    "FROM tg w JOIN tg l ON w.\"date\" = l.\"date\" AND w.opponent = l.team AND w.team = l.opponent, sd "
+    "WHERE w.won AND NOT w.lost AND l.lost AND NOT l.won), "
+    f"long AS ({_EDGE_LONG_SQL}), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY \"date\", winner, loser "
+    "ORDER BY gap DESC NULLS LAST, pos) AS rn FROM long) "
+    "SELECT \"date\", winner, loser, CASE WHEN gap IS NOT NULL THEN metric_name END AS metric_name, gap "
+    "FROM ranked WHERE rn = 1")

@@ -124,3 +124,82 @@ def test_largest_rescaled_gap_matches_brute_force(spark, data_dir):
         assert got[key][:3] == (date, winner, loser)
         assert got[key][3] == pytest.approx(gap, rel=1e-9, abs=1e-9)
     current.unpersist()
+
+
+@pytest.fixture(scope="module")
+def current_large(spark, data_dir):
+    box = read_box_scores(spark, f"{data_dir}/sf0.1/box_scores.parquet")
+    yield league.current_enriched(box).cache()
+
+
+def _team_games(rows, metrics):
+    games = {}
+    for r in rows:
+        g = games.setdefault((r.date, r.team, r.opponent),
+                             {"won": False, "lost": False, **{m: None for m in metrics}})
+        g["won"] |= r.y == 1.0
+        g["lost"] |= r.y == 0.0
+        for m in metrics:
+            if r[m] is not None:
+                g[m] = (g[m] or 0.0) + float(r[m])
+    return games
+
+
+def test_game_winning_edge_matches_brute_force(current_large):
+    metrics = league.EDGE_METRICS
+    got = {(r.date, r.winner, r.loser): (r.metric_name, r.gap)
+           for r in league.game_winning_edge(current_large).collect()}
+    rows = current_large.select("date", "team", "opponent", outcome_value("outcome").alias("y"),
+                                *metrics).collect()
+    games = _team_games(rows, metrics)
+    sd = {m: np.array([g[m] for g in games.values() if g[m] is not None]).std() for m in metrics}
+    want = {}
+    for (date, team, opp), g in games.items():
+        other = games.get((date, opp, team))
+        if g["won"] and not g["lost"] and other and other["lost"] and not other["won"]:
+            gaps = [((g[m] - other[m]) / sd[m], -i, m) for i, m in enumerate(metrics)
+                    if sd[m] and g[m] is not None and other[m] is not None]
+            best = max(gaps) if gaps else (None, 0, None)
+            want[(date, team, opp)] = (best[2], best[0])
+    assert len(want) > 100
+    assert got.keys() == want.keys()
+    for key, (metric, gap) in want.items():
+        assert got[key][0] == metric
+        assert got[key][1] == pytest.approx(gap, rel=1e-9, abs=1e-9)
+
+
+def test_trailing_spans_and_best_predictor(current_large):
+    as_of = dt.date(2020, 9, 10)
+    metrics = league.EDGE_METRICS
+    rows = current_large.select("date", "team", outcome_value("outcome").alias("y"),
+                                *metrics).collect()
+    got = {(r.span_days, r.team): r for r in
+           league.trailing_team_best_predictor(current_large, "2020-09-10").collect()}
+    want_keys = set()
+    for span in league.TRAILING_DAYS:
+        lo = as_of - dt.timedelta(days=span)
+        by_team = {}
+        for r in rows:
+            if lo <= r.date < as_of:
+                by_team.setdefault(r.team, []).append(r)
+        for team, team_rows in by_team.items():
+            want_keys.add((span, team))
+            corr = {}
+            for m in metrics:
+                pairs = np.array([(float(r[m]), r.y) for r in team_rows
+                                  if r[m] is not None and r.y is not None]).reshape(-1, 2)
+                if len(pairs) >= 2 and pairs[:, 0].std() > 0 and pairs[:, 1].std() > 0:
+                    corr[m] = (np.corrcoef(pairs[:, 0], pairs[:, 1])[0, 1], len(pairs))
+            out = got[(span, team)]
+            if not corr:
+                assert out.metric_name is None and out.correlation is None
+                continue
+            top = max(c for c, _ in corr.values())
+            assert out.correlation == pytest.approx(top, abs=1e-9)
+            assert corr[out.metric_name][0] == pytest.approx(top, abs=1e-9)
+            assert out.n == corr[out.metric_name][1]
+    assert got.keys() == want_keys
+    # Trailing wins carry all three spans, each at least as wide as the shorter one.
+    spans = league.trailing_team_wins(current_large).where(F.col("date") >= "2020-08-01").collect()
+    assert spans and all(r.games_7d <= r.games_15d <= r.games_30d and r.wins_7d <= r.wins_15d <= r.wins_30d
+                         for r in spans)

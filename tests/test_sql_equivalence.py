@@ -31,6 +31,7 @@ CASES = {
     "box_score_upsert": (bx.run_box_score_upsert, bx.CURRENT_BOX_SCORE_COLUMNS_SQL),
     "daily_league_totals": (bx.run_daily_league_totals, bx.DAILY_LEAGUE_TOTALS_SQL),
     "player_season_totals": (bx.run_player_season_totals, bx.PLAYER_SEASON_TOTALS_SQL),
+    "game_winning_edge": (bx.run_game_winning_edge, bx.GAME_WINNING_EDGE_SQL),
     "community_cohort": (ch.run_community_cohort, ch.COHORT_SQL),
     "active_condition_users": (ch.run_active_condition_users, ch.ACTIVE_CONDITION_USERS_SQL),
     "condition_cohort": (ch.run_condition_cohort, ch.CONDITION_COHORT_SQL),
