@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.boxscore import METRICS, outcome_value, season
 from statlake.operators.boxscore import current_box_scores, enrich_box_scores
+from statlake.session import checkpointed
 
 # The 18 metrics other than the outcome, in storage order.
 PREDICTORS = [m for m in METRICS if m != "outcome"]
@@ -133,9 +134,11 @@ def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> Da
     that never varies has a NULL gap.
     """
     sums = [F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
-    tg = (current.groupBy("date", "team", "opponent")
-          .agg(F.max(outcome_value("outcome") == 1.0).alias("won"),
-               F.max(outcome_value("outcome") == 0.0).alias("lost"), *sums))
+    # Team-games are read twice (deviations, then the pairing join); writing
+    # them once keeps the box-score scan and its shuffles from running twice.
+    tg = checkpointed(current.groupBy("date", "team", "opponent")
+                      .agg(F.max(outcome_value("outcome") == 1.0).alias("won"),
+                           F.max(outcome_value("outcome") == 0.0).alias("lost"), *sums))
     # One row of deviations over all team-games, computed in a single pass and used as literals.
     sd = tg.agg(*[F.stddev_pop(m).alias(m) for m in metrics]).first()
     winners = tg.where(F.col("won") & ~F.col("lost")).alias("w")
@@ -251,7 +254,10 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
     rows = current.where((F.col("date") >= F.lit(since).cast("date")) & y.isNotNull())
     for m in metrics:
         rows = rows.where(F.col(m).isNotNull())
-    rows = rows.select(y.alias("label"), *[F.col(m).cast("double").alias(m) for m in metrics])
+    # Training rows are read by the moments pass and again by the fit; writing
+    # them once keeps the box-score scan and its shuffles from running twice.
+    rows = checkpointed(rows.select(y.alias("label"),
+                                    *[F.col(m).cast("double").alias(m) for m in metrics]))
     spark = rows.sparkSession
     moments = rows.agg(*[F.avg(m).alias(f"mu_{m}") for m in metrics],
                        *[F.stddev_pop(m).alias(f"sd_{m}") for m in metrics]).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared checkpoint folder, lineage cut.
+
+    For jobs that read one intermediate result twice (a statistic over it, then
+    its rows scaled by that statistic): the plan below runs once instead of
+    twice, and a lost executor re-reads the written files rather than
+    recomputing the scan and shuffles that produced them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
