@@ -42,6 +42,18 @@ def _bucket(*cols: str):
     return F.pmod(F.xxhash64(*cols), F.lit(KEY_BUCKETS)).cast("int")
 
 
+def _disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    The stateful streams here keep state without a watermark (late rows must
+    still count), so state grows with history; RocksDB keeps it on executor
+    disk rather than in the JVM heap, and snapshots it into the checkpoint.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def metric_store_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                         max_files: int | None = 1) -> StreamingQuery:
     """Landed box-score files to long metric rows in a checkpointed Parquet sink.
@@ -91,9 +103,7 @@ def weekly_session_users_stream(spark: SparkSession, landing: str, table: str, c
     upserted into a keyed table, the newest epoch winning.
     """
     prepare(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    _disk_backed_state(spark)
     rows = _files(spark, landing, DAILY_ACTIVITY_SCHEMA, max_files)
     counts = (rows.where(F.col("sessions") > 0)
               .select(F.date_trunc("week", "calendar_date").cast("date").alias("week"), "user_id")
@@ -119,6 +129,7 @@ def feed_active_day_stream(spark: SparkSession, landing: str, tag: str, table: s
     into a keyed table bucketed by user; active days per user are counted from it.
     """
     prepare(spark)
+    _disk_backed_state(spark)
     events = _files(spark, landing, FEED_EVENT_SCHEMA, max_files)
     posts = tagged_posts(events, tag)
     post_ids = posts.select(F.col("stream_event_id").alias("_post_id"))
