@@ -1,7 +1,8 @@
 """Each job against its expected-result SQL, run by DuckDB over the same Parquet tables.
 
 Results are compared as multisets of rows (floats to 9 significant digits).
-Store loads run at the smallest scale; everything else at sf0.01.
+Store loads run at the smallest scale; everything else at sf0.01 and on the
+small tables with NULLs, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -107,6 +108,13 @@ def test_matches_expected_sql(spark, data_dir, name):
     _compare(spark, f"{data_dir}/sf0.01", run, sql)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    run, sql = CASES[name]
+    _compare(spark, f"{data_dir}/odd", run, sql)
+
+
 @pytest.mark.parametrize("name", sorted(STORE_CASES))
 def test_store_loads_match_expected_sql(spark, data_dir, name):
     run, sql = STORE_CASES[name]
