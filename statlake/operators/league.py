@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.boxscore import METRICS, outcome_value, season
+from statlake.sources.tables import COUNTERS
 from statlake.operators.boxscore import current_box_scores, enrich_box_scores
 from statlake.session import checkpointed
 
@@ -37,6 +38,24 @@ def daily_league_totals(current: DataFrame) -> DataFrame:
         F.sum("minutes").alias("minutes"))
 
 
+# Summable box-score columns for the full daily count table: the 14 landed
+# counters, then points, total rebounds and minutes (the ratio is not summable).
+SUMMABLE = COUNTERS + ["points", "total_rebounds", "minutes"]
+
+
+def daily_league_counters(current: DataFrame, columns: Sequence[str] = SUMMABLE) -> DataFrame:
+    """Per game day: player-games, players who played, and the sum of every counter.
+
+    Sums skip NULL counters (NULL when all are NULL, as in seasons before a
+    counter was kept). One hash aggregate keyed by date, combined in each task
+    before the shuffle, so a day with many rows costs no more than others.
+    """
+    return current.groupBy("date").agg(
+        F.count(F.lit(1)).alias("player_games"),
+        F.count_if(F.col("seconds_played") > 0).alias("players_who_played"),
+        *[F.sum(c).alias(c) for c in columns])
+
+
 def player_season_totals(current: DataFrame) -> DataFrame:
     """Per player and season: games played, totals over them and per-game averages.
 

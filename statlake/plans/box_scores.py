@@ -121,6 +121,10 @@ def run_daily_league_totals(spark: SparkSession, base: str) -> DataFrame:
     return league.daily_league_totals(league.current_enriched(landed(spark, base)))
 
 
+def run_daily_league_counters(spark: SparkSession, base: str) -> DataFrame:
+    return league.daily_league_counters(league.current_enriched(landed(spark, base)))
+
+
 def run_player_season_totals(spark: SparkSession, base: str) -> DataFrame:
     return league.player_season_totals(league.current_enriched(landed(spark, base)))
 
@@ -241,6 +245,13 @@ DAILY_LEAGUE_TOTALS_SQL = (
     "CAST(sum(assists) AS BIGINT) AS assists, sum(minutes) AS minutes "
     f"FROM ({_CURRENT_ENRICHED_SQL}) GROUP BY \"date\"")
 
+DAILY_LEAGUE_COUNTERS_SQL = (
+    "SELECT \"date\", count(*) AS player_games, count(*) FILTER (WHERE seconds_played > 0) "
+    "AS players_who_played, "
+    + ", ".join(f"CAST(sum({c}) AS {'DOUBLE' if c == 'minutes' else 'BIGINT'}) AS {c}"
+                for c in league.SUMMABLE)
+    + f" FROM ({_CURRENT_ENRICHED_SQL}) GROUP BY \"date\"")
+
 PLAYER_SEASON_TOTALS_SQL = (
     "WITH s AS (SELECT *, CAST(CASE WHEN month(\"date\") >= 10 THEN year(\"date\") ELSE year(\"date\") - 1 END AS INTEGER) AS season "
     f"FROM ({_CURRENT_ENRICHED_SQL})), g AS (SELECT slug, season, count(*) FILTER (WHERE seconds_played > 0) AS games, "

@@ -31,6 +31,7 @@ CASES = {
     "late_landing_report": (bx.run_late_landing_report, bx.LATE_LANDINGS_SQL),
     "box_score_upsert": (bx.run_box_score_upsert, bx.CURRENT_BOX_SCORE_COLUMNS_SQL),
     "daily_league_totals": (bx.run_daily_league_totals, bx.DAILY_LEAGUE_TOTALS_SQL),
+    "daily_league_counters": (bx.run_daily_league_counters, bx.DAILY_LEAGUE_COUNTERS_SQL),
     "player_season_totals": (bx.run_player_season_totals, bx.PLAYER_SEASON_TOTALS_SQL),
     "game_winning_edge": (bx.run_game_winning_edge, bx.GAME_WINNING_EDGE_SQL),
     "community_cohort": (ch.run_community_cohort, ch.COHORT_SQL),
