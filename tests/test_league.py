@@ -203,3 +203,60 @@ def test_trailing_spans_and_best_predictor(current_large):
     spans = league.trailing_team_wins(current_large).where(F.col("date") >= "2020-08-01").collect()
     assert spans and all(r.games_7d <= r.games_15d <= r.games_30d and r.wins_7d <= r.wins_15d <= r.wins_30d
                          for r in spans)
+
+
+def test_decided_games_on_odd_rows(spark):
+    # Made-up player lines: C has a win and a loss row (undecided), E's opponent
+    # was never landed, G has no steals recorded at all, and G-H tie on assists.
+    d1, d2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    rows = [
+        ("a1", d1, "A", "B", "Outcome.WIN", 5, 1), ("a2", d1, "A", "B", "Outcome.WIN", 3, None),
+        ("b1", d1, "B", "A", "Outcome.LOSS", 2, 0),
+        ("c1", d1, "C", "D", "Outcome.WIN", 1, 1), ("c2", d1, "C", "D", "Outcome.LOSS", 1, 1),
+        ("d1", d1, "D", "C", "Outcome.LOSS", 3, 0),
+        ("e1", d2, "E", "F", "Outcome.WIN", 6, 3),
+        ("g1", d2, "G", "H", "Outcome.WIN", 4, None),
+        ("h1", d2, "H", "G", "Outcome.LOSS", 4, 2),
+    ]
+    df = spark.createDataFrame(rows, "slug string, date date, team string, opponent string, "
+                                     "outcome string, assists bigint, steals bigint")
+    metrics = ["assists", "steals"]
+    sd_a = np.std([8, 2, 2, 3, 6, 4, 4])
+    sd_s = np.std([1, 0, 2, 0, 3, 2])
+    edge = {(r.date, r.winner, r.loser): (r.metric_name, r.gap)
+            for r in league.game_winning_edge(df, metrics).collect()}
+    assert edge.keys() == {(d1, "A", "B"), (d2, "G", "H")}
+    gaps_ab = {"assists": 6 / sd_a, "steals": 1 / sd_s}
+    best = max(gaps_ab, key=gaps_ab.get)
+    assert edge[(d1, "A", "B")][0] == best
+    assert edge[(d1, "A", "B")][1] == pytest.approx(gaps_ab[best])
+    assert edge[(d2, "G", "H")] == ("assists", 0.0)
+    top = {(r.metric_name, r.rank): (r.winner, r.gap)
+           for r in league.largest_rescaled_gap(df, metrics, k=2).collect()}
+    assert top[("assists", 1)] == ("A", pytest.approx(6 / sd_a))
+    assert top[("assists", 2)] == ("G", 0.0)
+    assert top.keys() == {("assists", 1), ("assists", 2), ("steals", 1)}
+
+
+def test_trailing_best_predictor_spans(spark):
+    # Made-up games before a run date of 2020-02-01: steals track wins exactly
+    # in the last 15 days, assists only over 30; team Y has one game in range.
+    rows = [
+        ("x1", dt.date(2020, 1, 31), "X", "Outcome.WIN", 1, 5),
+        ("x2", dt.date(2020, 1, 30), "X", "Outcome.LOSS", 2, 1),
+        ("x3", dt.date(2020, 1, 20), "X", "Outcome.WIN", 3, 4),
+        ("x4", dt.date(2020, 1, 5), "X", "Outcome.LOSS", 0, 9),
+        ("x5", dt.date(2019, 12, 1), "X", "Outcome.WIN", 9, 0),   # before every span
+        ("y1", dt.date(2020, 1, 24), "Y", "Outcome.WIN", 1, 1),   # 8 days before
+    ]
+    df = spark.createDataFrame(rows, "slug string, date date, team string, outcome string, "
+                                     "assists bigint, steals bigint")
+    got = {(r.span_days, r.team): (r.metric_name, r.n) for r in
+           league.trailing_team_best_predictor(df, "2020-02-01", metrics=["assists", "steals"]).collect()}
+    assert got[(7, "X")] == ("steals", 2)
+    assert got[(15, "X")] == ("steals", 3)
+    # Over 30 days: assists (1, 2, 3, 0) vs wins (1, 0, 1, 0) correlate 0.447;
+    # steals (5, 1, 4, 9) vs wins correlate -0.087.
+    assert got[(30, "X")] == ("assists", 4)
+    assert got[(15, "Y")] == (None, None)
+    assert (7, "Y") not in got
