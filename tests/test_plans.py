@@ -17,6 +17,8 @@ def physical(df) -> str:
     bx.run_team_metric_win_correlation, bx.run_trailing_team_wins, ch.run_cohort_profile,
     ch.run_weekly_active_users, ch.run_engagement_by_range, ch.run_latest_symptoms,
     ch.run_age_histogram, ch.run_symptom_severity_shares, ch.run_comorbidity_counts,
+    bx.run_daily_league_counters, bx.run_largest_rescaled_gap, bx.run_game_winning_edge,
+    bx.run_trailing_team_best_predictor, ch.run_approx_distinct_symptoms_per_user,
 ], ids=lambda f: f.__name__)
 def test_no_python_or_cartesian(spark, data_dir, run):
     plan = physical(run(spark, f"{data_dir}/sf0.001"))
@@ -37,3 +39,17 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "symptom_name" in line][0]
     assert "In(symptom_name" in scan and "ReadSchema" in scan
     assert "report_id" not in scan.split("ReadSchema")[1]
+
+
+def test_trailing_spans_read_only_their_dates(spark, data_dir):
+    df = bx.run_trailing_team_best_predictor(spark, f"{data_dir}/sf0.001")
+    scan = [line for line in physical(df).splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(date," in scan and "LessThan(date," in scan
+
+
+def test_distinct_symptoms_combine_before_the_shuffle(spark, data_dir):
+    plan = physical(ch.run_approx_distinct_symptoms_per_user(spark, f"{data_dir}/sf0.001"))
+    # The first shuffle is keyed by (user, symptom) and fed by a partial aggregate.
+    first = plan.rsplit("Exchange hashpartitioning(", 1)
+    assert "symptom_name" in first[1].split(")", 1)[0]
+    assert "HashAggregate" in first[1]
