@@ -242,8 +242,12 @@ def approx_weekly_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFr
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
 
 
-def approx_session_minute_quantiles(activity: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per calendar month, exact row count and approximate session-minute percentiles."""
+def approx_session_minute_quantiles(activity: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per calendar month, exact row count and approximate session-minute percentiles.
+
+    One mergeable ``percentile_approx`` sketch per month and task; its rank
+    error is at most n / accuracy, 0.1% of n by default, inside a 1% tolerance.
+    """
     q = F.percentile_approx("session_minutes", [0.5, 0.9, 0.99], accuracy)
     agg = (activity.where((F.col("sessions") > 0) & F.col("session_minutes").isNotNull())
            .groupBy(F.trunc("calendar_date", "month").alias("month"))
