@@ -120,3 +120,8 @@ def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
 def test_store_loads_match_expected_sql(spark, data_dir, name):
     run, sql = STORE_CASES[name]
     _compare(spark, f"{data_dir}/sf0.001", run, sql)
+
+
+def test_winning_edge_matches_sql_where_games_exist(spark, data_dir):
+    """The smaller scales land no game with both teams, so compare at sf0.1."""
+    _compare(spark, f"{data_dir}/sf0.1", bx.run_game_winning_edge, bx.GAME_WINNING_EDGE_SQL)
