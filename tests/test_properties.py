@@ -82,3 +82,25 @@ def test_shares_sum_to_one(spark, rows):
         F.sum("share").alias("s"), F.sum("count").alias("c"), F.max("total").alias("t")).collect()
     for r in out:
         assert abs(r.s - 1.0) < 1e-12 and r.c == r.t == sum(1 for x in rows if x[0] == r.symptom)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(
+    st.sampled_from(["p1", "p2", "p3"]), st.sampled_from(["T.A", "T.B"]),
+    st.dates(min_value=dt.date(2020, 1, 1), max_value=dt.date(2020, 3, 1)),
+    st.sampled_from(["Outcome.WIN", "Outcome.LOSS", "tie", None])), min_size=1, max_size=30))
+def test_trailing_wins_match_counting(spark, rows):
+    from statlake.operators import league
+
+    df = spark.createDataFrame(rows, "slug string, team string, date date, outcome string").repartition(3)
+    got = {(r.team, r.date): r for r in league.trailing_team_wins(df).collect()}
+    games = {}
+    for _, team, day, outcome in rows:
+        games[(team, day)] = games.get((team, day), False) or outcome == "Outcome.WIN"
+    assert got.keys() == games.keys()
+    for (team, day), r in got.items():
+        assert r.won == games[(team, day)]
+        for span in (7, 15, 30):
+            window = [w for (t, d), w in games.items()
+                      if t == team and day - dt.timedelta(days=span - 1) <= d <= day]
+            assert (r[f"games_{span}d"], r[f"wins_{span}d"]) == (len(window), sum(window))
