@@ -288,7 +288,7 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
     features = VectorAssembler(inputCols=used, outputCol="features").transform(scaled)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=2 * l2,
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                               maxIter=max_iter, tol=1e-10).fit(features)
+                               maxIter=max_iter, tol=1e-6).fit(features)
     weights = [float(w) for w in model.coefficients.toArray()]
     table = spark.createDataFrame(list(zip(used, weights)), "metric_name string, weight double")
     order = Window.orderBy(F.desc(F.abs("weight")), "metric_name")
