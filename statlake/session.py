@@ -75,3 +75,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared work folder and read again, so that its size is known.
+
+    For the smaller side of a join with a large table: Spark then broadcasts it
+    from the start if its files are below ``spark.sql.autoBroadcastJoinThreshold``,
+    instead of shuffling the large table before it finds out.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
