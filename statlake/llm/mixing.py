@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlake.session import checkpointed
+from statlake.session import stored
 
 CELL_ROWS = 4_096
 
@@ -94,13 +94,13 @@ def blocks_of(docs: DataFrame, block_chars: int) -> DataFrame:
     chars = F.greatest(F.lit(1), F.coalesce(F.char_length("text"), F.lit(0))).cast("long")
     keyed = docs.select(F.struct("*").alias("document"), "source", chars.alias("chars"),
                         F.xxhash64("doc_id", "text").alias("shuffled"))
-    sizes = keyed.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("cells"))
+    sizes = stored(keyed.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("cells")), "source-cells")
     celled = (keyed.withColumnRenamed("source", "origin").join(sizes, F.col("origin").eqNullSafe(F.col("source")))
               .withColumn("cell", F.pmod("shuffled", "cells")).drop("origin", "cells"))
     totals = celled.groupBy("source", "cell").agg(F.sum("chars").alias("cell_chars"))
     before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("source").alias("origin"), F.col("cell").alias("in_cell"),
-                            F.coalesce(F.sum("cell_chars").over(before), F.lit(0)).alias("offset"))
+    offsets = stored(totals.select(F.col("source").alias("origin"), F.col("cell").alias("in_cell"),
+                                   F.coalesce(F.sum("cell_chars").over(before), F.lit(0)).alias("offset")), "cell-offsets")
     within = Window.partitionBy("source", "cell").orderBy("shuffled", "document.doc_id")
     running = celled.withColumns({
         "start": F.sum("chars").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars"),
@@ -120,8 +120,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     blocks = blocks_of(docs, block_chars)
     sizes = blocks.groupBy("source").agg(F.sum("chars").alias("chars"), (F.max("number") + 1).alias("blocks"))
-    sources = checkpointed(share_of_sources(sizes, weights, exponent, shares))
-    slots = schedule(sources).withColumnsRenamed({"source": "origin", "frame": "of_frame", "block": "of_block"})
+    sources = stored(share_of_sources(sizes, weights, exponent, shares), "source-shares")
+    slots = stored(schedule(sources), "slots").withColumnsRenamed({"source": "origin", "frame": "of_frame", "block": "of_block"})
     shared = sources.select(F.col("source").alias("named"), "share")
     return (blocks.join(shared, F.col("source").eqNullSafe(F.col("named")))
             .withColumns({"frame": F.floor(F.col("number") / F.col("share")).cast("int"),
