@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm import bpe, language, lines, mixing, simhash
-from statlake.llm.queries import tokenizer_file
+from statlake.llm.queries import short_batches, tokenizer_file
 from statlake.session import work_dir
 from statlake.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose predicted language isn't rejected; trained on a sample of ``docs`` itself."""
+    short_batches(spark)
     model = language.train_on(docs)
     found = docs.select(F.struct("*").alias("document"), language.identify(F.col("text"), model).alias("found"))
     return found.filter(~F.col("found.rejected")).select("document.*")
@@ -36,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of fingerprints within three bits; rows equal in ``doc_id`` and text count once."""
+    short_batches(spark)
     keep = simhash.group_near_copies(docs).filter("stays").select(F.col("doc_id").alias("id"), F.col("version").alias("kept")).distinct()
     rows = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("version"))
     kept = rows.join(keep, F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("kept")))
@@ -49,6 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and token ``ids`` of every document, in the order given."""
+    short_batches(spark)
     encoded = bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 

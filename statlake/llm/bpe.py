@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,13 +28,13 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # A token never reaches from a non-space character into white space, so texts may be cut there.
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-KNOWN_PIECES = 400_000
-GROUP_CHARS = 1_000_000
+KNOWN_PIECES = 200_000
+GROUP_CHARS = 300_000
 NEVER = np.iinfo(np.int64).max
 
 
 def grouped(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts, null as empty, in groups of about a million characters: what is handled at once stays bounded."""
+    """The texts, null as empty, in groups of about 300,000 characters: what is handled at once stays bounded."""
     group, size = [], 0
     for text in texts:
         group.append(text or "")
@@ -71,7 +72,7 @@ class ByteBpe:
         for token in self.vocab:
             self.longest[token[:2]] = max(self.longest.get(token[:2], 0), len(token))
         self.bytes = self._token_bytes(vocab)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as packed int32, which take a fraction of a list's memory
 
     def _reachable(self, vocab: dict[str, int], made: np.ndarray) -> dict[str, int]:
         """The tokens that merging their own characters gives; a cut into others is never right."""
@@ -154,7 +155,7 @@ class ByteBpe:
         cut = {p: [w for w, _ in self.words.pre_tokenize_str(p)] for p in pieces if p not in self.known}
         ids = self.encode_words(list(set(chain.from_iterable(cut.values()))))
         for piece, words in cut.items():
-            self.known[piece] = list(chain.from_iterable(ids[w] for w in words))
+            self.known[piece] = array("i", chain.from_iterable(ids[w] for w in words)).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text; strings of special tokens become those tokens."""
@@ -162,8 +163,9 @@ class ByteBpe:
             cut = [[part if part in self.specials else PIECES.findall(part) for part in self.parts(t)] for t in group]
             self.learn({piece for parts in cut for part in parts if isinstance(part, list) for piece in part})
             for parts in cut:
-                ids = [[self.specials[part]] if isinstance(part, str) else chain.from_iterable(map(self.known.__getitem__, part)) for part in parts]
-                yield np.array(list(chain.from_iterable(ids)), dtype=np.int32)
+                packed = [array("i", [self.specials[part]]).tobytes() if isinstance(part, str)
+                          else b"".join(map(self.known.__getitem__, part)) for part in parts]
+                yield np.frombuffer(b"".join(packed), dtype=np.int32)
 
     def parts(self, text: str) -> list[str]:
         """The text cut before and after strings of special tokens."""

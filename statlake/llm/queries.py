@@ -18,13 +18,20 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand Python workers 1,000 documents at a time: long texts have to fit beside the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def run_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 2,048 tokens."""
+    short_batches(spark)
     return tokens.token_counts(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def run_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
+    short_batches(spark)
     file = tokenizer_file("byte_bpe_50k.json")
     encoded = bpe.encode_documents(read_table(spark, base, "documents"), file)
     decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), file))
@@ -46,11 +53,13 @@ def run_line_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 def run_language_id(spark: SparkSession, base: str) -> DataFrame:
     """Every document's predicted language."""
+    short_batches(spark)
     return language.predict_languages(read_table(spark, base, "documents"))
 
 
 def run_near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SimHash and group of near copies."""
+    short_batches(spark)
     return simhash.near_copy_groups(read_table(spark, base, "documents"))
 
 
