@@ -28,13 +28,15 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # A token never reaches from a non-space character into white space, so texts may be cut there.
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-KNOWN_PIECES = 200_000
-GROUP_CHARS = 300_000
+# Latin words with closing punctuation: most pieces, whose words need no further rules.
+LATIN = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]*)")
+KNOWN_PIECES = 500_000
+GROUP_CHARS = 1_000_000
 NEVER = np.iinfo(np.int64).max
 
 
 def grouped(texts: list[str | None]) -> Iterator[list[str]]:
-    """The texts, null as empty, in groups of about 300,000 characters: what is handled at once stays bounded."""
+    """The texts, null as empty, in groups of about a million characters: what is handled at once stays bounded."""
     group, size = [], 0
     for text in texts:
         group.append(text or "")
@@ -71,6 +73,7 @@ class ByteBpe:
         self.longest: dict[str, int] = {}
         for token in self.vocab:
             self.longest[token[:2]] = max(self.longest.get(token[:2], 0), len(token))
+        self.letters: dict[int, str] = {}  # how the file writes each byte
         self.bytes = self._token_bytes(vocab)
         self.known: dict[str, bytes] = {}  # ids as packed int32, which take a fraction of a list's memory
 
@@ -87,6 +90,7 @@ class ByteBpe:
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = sorted(set(range(256)) - set(printable))
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        self.letters = {b: c for c, b in byte.items()}
         table = [b""] * max([self.size, *(i + 1 for i in self.specials.values())])
         for text, token in vocab.items():
             table[token] = bytes(byte[c] for c in text)
@@ -148,11 +152,17 @@ class ByteBpe:
             proposed[w] = [t.id for t in self.library.model.tokenize(words[w])]
         return dict(zip(words, proposed, strict=True))
 
+    def words_in(self, piece: str) -> list[str]:
+        """The words that merging never leaves, in the file's alphabet of bytes."""
+        if found := LATIN.fullmatch(piece):
+            return [w.encode().decode("latin-1").translate(self.letters) for w in found.groups() if w]
+        return [w for w, _ in self.words.pre_tokenize_str(piece)]
+
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that aren't known yet; what is known stays bounded."""
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        cut = {p: [w for w, _ in self.words.pre_tokenize_str(p)] for p in pieces if p not in self.known}
+        cut = {p: self.words_in(p) for p in pieces if p not in self.known}
         ids = self.encode_words(list(set(chain.from_iterable(cut.values()))))
         for piece, words in cut.items():
             self.known[piece] = array("i", chain.from_iterable(ids[w] for w in words)).tobytes()
