@@ -263,7 +263,10 @@ PLAYER_SEASON_TOTALS_SQL = (
     "CASE WHEN games > 0 THEN points / games END AS points_per_game, "
     "CASE WHEN games > 0 THEN m / games END AS minutes_per_game FROM g")
 
-_EDGE_SUMS_SQL = ", ".join(f"sum(CAST({m} AS DOUBLE)) AS {m}" for m in league.EDGE_METRICS)
+_TEAM_RATIO_SQL = ("CASE WHEN sum(turnovers) = 0 THEN CAST(sum(assists) AS DOUBLE) "
+                   "ELSE CAST(sum(assists) AS DOUBLE) / sum(turnovers) END AS asst_to")
+_EDGE_SUMS_SQL = ", ".join(_TEAM_RATIO_SQL if m == "asst_to" else f"sum(CAST({m} AS DOUBLE)) AS {m}"
+                           for m in league.EDGE_METRICS)
 _EDGE_SDS_SQL = ", ".join(f"stddev_pop({m}) AS {m}" for m in league.EDGE_METRICS)
 _EDGE_GAPS_SQL = ", ".join(f"(w.{m} - l.{m}) / nullif(sd.{m}, 0) AS {m}" for m in league.EDGE_METRICS)
 _EDGE_LONG_SQL = " UNION ALL ".join(

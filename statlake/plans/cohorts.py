@@ -41,7 +41,7 @@ def treatment_rows(w: Warehouse, community: str | None = COMMUNITY) -> DataFrame
 
 
 def latest_symptom_rows(w: Warehouse, community: str | None = COMMUNITY) -> DataFrame:
-    return rp.latest_symptoms(co.cohort_symptoms(w.symptom_reports, cohort_of(w, community)))
+    return rp.latest_cohort_symptoms(w.symptom_reports, cohort_of(w, community))
 
 
 def latest_evaluation_rows(w: Warehouse, community: str | None = COMMUNITY) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +21,14 @@ from statlake.session import prepare, work_dir
 from statlake.sources.files import csv_export, csv_scan, json_store_append, json_store_scan
 from statlake.sources.metric_store import (
     METRIC_SCHEMA, append_metrics, balanced_by, create_metric_table, newest_stored_date, read_metric_store,
-    replace_days, replace_year_days)
+    replace_days, replace_year_days, unless_missing)
 from statlake.sources.tables import BOX_SCORE_SCHEMA, read_box_scores, table_path
 
 HISTORY_FLOOR = "1945-12-31"
 
 COMMIT_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("loaded_until", T.DateType()),
+    T.StructField("year", T.IntegerType()), T.StructField("loaded_from", T.DateType()),
+    T.StructField("loaded_until", T.DateType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -81,31 +81,37 @@ def incremental_update(spark: SparkSession, landed: str, store: str, as_of) -> D
     return read_metric_store(spark, store)
 
 
-def _committed(spark: SparkSession, log: str) -> dict[int, dt.date]:
-    """Years already committed and the end date each was loaded to (one row per year)."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(log).collect()
-    except AnalysisException:
-        return {}
-    done: dict[int, dt.date] = {}
-    for r in rows:
-        done[r.year] = max(done.get(r.year, r.loaded_until), r.loaded_until)
+def _missing_days(start: dt.date, end: dt.date, loaded: list[tuple[dt.date, dt.date]]) -> list[tuple[dt.date, dt.date]]:
+    """The parts of ``[start, end)`` that none of the ``loaded`` intervals covers."""
+    missing, at = [], start
+    for since, until in sorted(loaded):
+        if since > at:
+            missing.append((at, min(since, end)))
+        at = max(at, until)
+        if at >= end:
+            break
+    return [(a, b) for a, b in [*missing, (at, end)] if a < b]
+
+
+def _committed(spark: SparkSession, log: str) -> dict[int, list[tuple[dt.date, dt.date]]]:
+    """Intervals already loaded, by year (a few rows a year)."""
+    rows = unless_missing(lambda: spark.read.schema(COMMIT_SCHEMA).parquet(log))
+    done: dict[int, list[tuple[dt.date, dt.date]]] = {}
+    for r in rows.collect() if rows is not None else []:
+        done.setdefault(r.year, []).append((r.loaded_from, r.loaded_until))
     return done
 
 
 def backfill_history(spark: SparkSession, landed: str, store: str, export: str | None,
-                     as_of=BOX_AS_OF, floor=HISTORY_FLOOR, stop_after: int | None = None,
-                     parallel_years: int = 4) -> DataFrame:
+                     as_of=BOX_AS_OF, floor=HISTORY_FLOOR, parallel_years: int = 4) -> DataFrame:
     """Rebuild the history ``[floor, as_of)`` year by year into a store partitioned by
-    year and date, committing each finished year to ``<store>/_commits``.
-
-    A restart skips years already committed up to the same end date and
-    resumes with the next one; a year is replaced only day by day, so a
-    partial year never disturbs days it does not hold. Only years that have
-    games run a load job. ``stop_after`` ends the run after that many year
-    loads, as an interrupted run would. With ``export`` set, the enriched wide
-    rows of the whole range are written there as headed CSV, one folder per year.
-    Returns the store's rows in ``[floor, as_of)``.
+    year and date, committing the interval loaded of each year to ``<store>/_commits``.
+
+    Only days that no committed interval covers are loaded: a restart resumes
+    after the last committed year, an earlier ``floor`` or later ``as_of`` loads
+    just what it adds. Only years that have games run a load job. With ``export``
+    set, the enriched wide rows of the whole range are written there as headed
+    CSV, one folder per year. Returns the store's rows in ``[floor, as_of)``.
     """
     prepare(spark)
     lo, hi = _date(floor), _date(as_of)
@@ -115,24 +121,25 @@ def backfill_history(spark: SparkSession, landed: str, store: str, export: str |
     # The calendar years that hold games: at most one value per year reaches the driver.
     years = sorted(r[0] for r in box.select(F.year("date")).distinct().collect())
     done = _committed(spark, log)
-    remaining = [y for y in years if done.get(y, dt.date.min) < hi]
-    todo = remaining if stop_after is None else remaining[:stop_after]
+    wanted = {y: _missing_days(max(lo, dt.date(y, 1, 1)), min(hi, dt.date(y + 1, 1, 1)), done.get(y, [])) for y in years}
+    todo = {year: missing for year, missing in wanted.items() if missing}
 
-    def load_year(year: int) -> None:
-        start, end = max(lo, dt.date(year, 1, 1)), min(hi, dt.date(year + 1, 1, 1))
-        rows = box.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-        replace_year_days(ops.box_scores_to_metrics(rows), store)
+    def load_year(missing: list[tuple[dt.date, dt.date]]) -> None:
+        for start, end in missing:
+            rows = box.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+            replace_year_days(ops.box_scores_to_metrics(rows), store)
 
     # Year loads run a few at a time (each stages its own partitions); commits are
     # appended strictly in year order, so a restart resumes after the last
     # committed year and redoes at most the loads that were still in flight.
     with ThreadPoolExecutor(max_workers=max(1, parallel_years)) as pool:
-        pending = [(year, pool.submit(load_year, year)) for year in todo]
-        for year, future in pending:
+        pending = [(year, missing, pool.submit(load_year, missing)) for year, missing in todo.items()]
+        for year, missing, future in pending:
             future.result()
-            spark.createDataFrame([(year, hi, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
+            now = dt.datetime.now(dt.timezone.utc)
+            spark.createDataFrame([(year, start, end, now) for start, end in missing], COMMIT_SCHEMA) \
                 .write.mode("append").parquet(log)
-    if export and len(todo) == len(remaining):
+    if export:
         wide = ops.enrich_box_scores(box).select(*ENRICHED_COLUMNS).withColumn("year", F.year("date"))
         csv_export(balanced_by(wide, "year"), export, partition_by="year")
     stored = T.StructType(METRIC_SCHEMA.fields + [T.StructField("year", T.IntegerType())])

@@ -38,7 +38,7 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
     profile = _materialize(ch.profile_view(w, community, as_of), f"{scratch}/profile")
     treated = _materialize(co.cohort_treatments(w.user_treatments, w.treatments, cohort),
                            f"{scratch}/treatments")
-    latest_sym = _materialize(rp.latest_symptoms(co.cohort_symptoms(w.symptom_reports, cohort)),
+    latest_sym = _materialize(rp.latest_cohort_symptoms(w.symptom_reports, cohort),
                               f"{scratch}/latest_symptoms")
     latest_eval = rp.latest_treatment_evaluations(treated)
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlake.sources.metric_store import METRIC_SCHEMA
+from statlake.sources.metric_store import METRIC_SCHEMA, unless_missing
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,22 +37,30 @@ def json_store_scan(spark: SparkSession, path: str,
                     schema: T.StructType = METRIC_SCHEMA) -> DataFrame:
     """Read the feature store: JSON array files and JSON Lines files in one folder.
 
-    A missing store is empty; a malformed record raises (FAILFAST) rather than
-    being skipped, so a damaged store is never mistaken for a short one.
+    Array files, on one line or indented over many, are those with a line that
+    begins with a bracket; there are few of them, and only their names reach the
+    driver. A missing store is empty; a malformed record raises (FAILFAST) rather
+    than being skipped, so a damaged store is never mistaken for a short one.
     """
-    try:
-        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    except AnalysisException:
+    text = unless_missing(lambda: spark.read.text(path))
+    if text is None:
         return spark.createDataFrame([], schema)
+    text = text.select("value", F.col("_metadata.file_path").alias("file"))
+    arrays = [r.file for r in text.where(F.ltrim("value").startswith("[")).select("file").distinct().collect()]
+    lines = text.where((F.trim("value") != "") & ~F.col("file").isin(arrays)).select(
+        F.from_json("value", schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+    if not arrays:
+        return lines
+    return lines.unionByName(spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", True).json(arrays))
 
 
 def json_store_append(spark: SparkSession, rows: DataFrame, path: str,
                       schema: T.StructType = METRIC_SCHEMA) -> None:
     """Append flat observation rows as JSON Lines, after checking the store reads cleanly.
 
-    The existing store is read in full first; if it is malformed the read raises
-    and nothing is written.
+    The existing store is read in full first, every column converted; if it is
+    malformed the read raises and nothing is written.
     """
-    json_store_scan(spark, path, schema).count()
+    json_store_scan(spark, path, schema).agg(*[F.count(f.name) for f in schema.fields]).collect()
     (rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
      .write.mode("append").option("dateFormat", "yyyy-MM-dd").json(path))

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.operators.generic import latest_per_key
-from statlake.sources.metric_store import balanced_by
+from statlake.sources.metric_store import balanced_by, unless_missing
 
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path`` with ``schema``, or None when it was never written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return unless_missing(lambda: spark.read.schema(schema).parquet(path))
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],

@@ -6,7 +6,7 @@ is idempotent per day and leaves other days alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,19 @@ METRIC_SCHEMA = T.StructType([
 METRIC_COLUMNS = [f.name for f in METRIC_SCHEMA.fields]
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    """True when the store folder exists. Setting up a reader lists the folder, and
-    listing a missing path raises before any file is read."""
+def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` sets up, or None when its path doesn't exist. Any other fault is raised."""
     try:
-        spark.read.schema(METRIC_SCHEMA).parquet(path)
-        return True
-    except AnalysisException:
-        return False
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    """True when the store folder exists; no file is read."""
+    return unless_missing(lambda: spark.read.schema(METRIC_SCHEMA).parquet(path)) is not None
 
 
 def create_metric_table(spark: SparkSession, path: str,
@@ -45,10 +50,8 @@ def create_metric_table(spark: SparkSession, path: str,
 
 def read_metric_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored long rows; a store that was never written reads as empty."""
-    try:
-        return spark.read.schema(METRIC_SCHEMA).parquet(path).select(*METRIC_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], METRIC_SCHEMA)
+    stored = unless_missing(lambda: spark.read.schema(METRIC_SCHEMA).parquet(path))
+    return spark.createDataFrame([], METRIC_SCHEMA) if stored is None else stored.select(*METRIC_COLUMNS)
 
 
 def balanced_by(df: DataFrame, *cols: str) -> DataFrame:

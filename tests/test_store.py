@@ -54,11 +54,38 @@ def test_range_ingest_exact_bounds(spark, scratch):
     assert read_metric_store(spark, store).where(F.col("date") == D(2024, 1, 4)).count() == 19
 
 
-def test_backfill_restart_matches_one_run(spark, scratch):
+def failing_from(year, monkeypatch):
+    """Let loads of ``year`` and later fail, as an interrupted run would."""
+    write = ms.replace_year_days
+
+    def load(metrics, path):
+        if metrics.where(F.year("date") >= year).head(1):
+            raise OSError("made up for the test")
+        write(metrics, path)
+
+    monkeypatch.setattr(ms, "replace_year_days", load)
+
+
+def test_backfill_loads_what_an_earlier_floor_adds(spark, scratch):
+    landed(spark, f"{scratch}/landed", [D(2000, 2, 5), D(2000, 9, 5), D(2001, 1, 1)])
+    load = lambda floor, as_of: {r.date for r in ms.backfill_history(
+        spark, f"{scratch}/landed", f"{scratch}/store", None, as_of, floor).collect()}
+    assert load("2000-06-01", "2001-01-01") == {D(2000, 9, 5)}
+    assert load("1945-12-31", "2001-01-01") == {D(2000, 2, 5), D(2000, 9, 5)}
+    assert load("1945-12-31", "2001-01-02") == {D(2000, 2, 5), D(2000, 9, 5), D(2001, 1, 1)}
+    log = spark.read.parquet(f"{scratch}/store/_commits").orderBy("committed_at").collect()
+    assert [(r.loaded_from, r.loaded_until) for r in log] == [
+        (D(2000, 6, 1), D(2001, 1, 1)), (D(2000, 1, 1), D(2000, 6, 1)), (D(2001, 1, 1), D(2001, 1, 2))]
+
+
+def test_backfill_restart_matches_one_run(spark, scratch, monkeypatch):
     days = [D(1990, 5, 1), D(1991, 3, 1), D(1991, 12, 31), D(1993, 1, 1), D(1994, 6, 1)]
     landed(spark, f"{scratch}/landed", days)
     whole = ms.backfill_history(spark, f"{scratch}/landed", f"{scratch}/one", None, "1994-06-01")
-    ms.backfill_history(spark, f"{scratch}/landed", f"{scratch}/two", None, "1994-06-01", stop_after=2)
+    with monkeypatch.context() as patch:
+        failing_from(1993, patch)
+        with pytest.raises(OSError):
+            ms.backfill_history(spark, f"{scratch}/landed", f"{scratch}/two", None, "1994-06-01")
     resumed = ms.backfill_history(spark, f"{scratch}/landed", f"{scratch}/two", f"{scratch}/csv", "1994-06-01")
     assert sorted(whole.collect()) == sorted(resumed.collect()) and whole.count() == 4 * 19
     commits = spark.read.parquet(f"{scratch}/two/_commits").groupBy("year").count().collect()
@@ -111,3 +138,26 @@ def test_feature_store_refuses_malformed(spark, scratch):
     with pytest.raises(Exception):
         ms.append_feature_store(spark, store, new)
     assert os.listdir(store) == ["broken.json"]
+
+
+def test_feature_store_refuses_a_wrong_type(spark, scratch):
+    store = f"{scratch}/fs"
+    os.makedirs(store)
+    with open(f"{store}/typed.json", "w") as f:
+        # Made up for the test: text where a number belongs.
+        f.write('{"slug": "p1", "date": "2020-01-01", "metric_name": "steals", "value": "abc"}')
+    new = spark.createDataFrame([("p2", D(2020, 1, 2), "steals", 1.0)], json_store_scan(spark, f"{scratch}/none").schema)
+    with pytest.raises(Exception):
+        ms.append_feature_store(spark, store, new)
+    assert os.listdir(store) == ["typed.json"]
+
+
+def test_feature_store_reads_indented_arrays(spark, scratch):
+    store = f"{scratch}/fs"
+    os.makedirs(store)
+    with open(f"{store}/indented.json", "w") as f:
+        f.write('[\n  {\n    "slug": "p1",\n    "date": "2020-01-01",\n    "metric_name": "steals",\n    "value": 2.0\n  }\n]\n')
+    with open(f"{store}/lines.json", "w") as f:
+        f.write('{"slug": "p2", "date": "2020-01-02", "metric_name": "steals", "value": 1}\n')
+    assert sorted((r.slug, r.date, r.value) for r in json_store_scan(spark, store).collect()) == [
+        ("p1", D(2020, 1, 1), 2.0), ("p2", D(2020, 1, 2), 1.0)]
