@@ -101,11 +101,13 @@ def recency_flags(profiles: DataFrame, as_of, days: int = 90) -> DataFrame:
 
 def latest_health_report(health_reports: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per cohort user, the newest report (a NULL date counts as newest; ties to the
-    larger report id), all columns taken from that one row."""
-    mine = health_reports.join(cohort.select("user_id"), "user_id", "left_semi")
-    return latest_per_key(mine, ["user_id"], newest("start_date", "report_id", nulls="first"),
-                          ["start_date", "health_overall_rating_label",
-                           "health_change_rating_label"])
+    larger report id), all columns taken from that one row.
+
+    Reports are reduced to one per user before the join, so a user with very many
+    never meets in one task."""
+    latest = latest_per_key(health_reports, ["user_id"], newest("start_date", "report_id", nulls="first"),
+                            ["start_date", "health_overall_rating_label", "health_change_rating_label"])
+    return latest.join(cohort.select("user_id"), "user_id", "left_semi")
 
 
 def latest_survey_answers(answers: DataFrame, cohort: DataFrame,
@@ -113,18 +115,18 @@ def latest_survey_answers(answers: DataFrame, cohort: DataFrame,
     """Per cohort user, the newest answer to each listed question, one column per question.
 
     One grouped aggregate pivots and picks the newest answer at once: per
-    question, the max of a (newest-first key, answer) struct.
+    question, the max of a (newest-first key, answer) struct. The join to the
+    cohort comes after it.
     """
     texts = [q for q, _ in questions.values()]
-    mine = (answers.where(F.col("question").isin(texts))
-            .join(cohort.select("user_id"), "user_id", "left_semi"))
+    asked = answers.where(F.col("question").isin(texts))
     rank = newest("start_date", "answer_id", nulls="first")
     picks = []
     for out, (text, column) in questions.items():
         packed = F.struct(*[c.alias(f"_rank{i}") for i, c in enumerate(rank)],
                           F.col(column).alias("answer"))
         picks.append(F.max(F.when(F.col("question") == text, packed)).alias(out))
-    return (mine.groupBy("user_id").agg(*picks)
+    return (asked.groupBy("user_id").agg(*picks).join(cohort.select("user_id"), "user_id", "left_semi")
             .select("user_id", *[F.col(f"{q}.answer").alias(q) for q in questions]))
 
 

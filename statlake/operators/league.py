@@ -152,7 +152,10 @@ def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> Da
     mean cancels). Equal raw gaps therefore give bit-identical values. A metric
     that never varies has a NULL gap.
     """
-    sums = [F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
+    # A ratio of sums, as players' ratios don't add up to their team's.
+    made, lost = F.sum("assists").cast("double"), F.sum("turnovers")
+    ratio = F.when(lost == 0, made).otherwise(made / lost)
+    sums = [ratio.alias(m) if m == "asst_to" else F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
     # Team-games are read twice (deviations, then the pairing join); writing
     # them once keeps the box-score scan and its shuffles from running twice.
     tg = checkpointed(current.groupBy("date", "team", "opponent")
@@ -280,7 +283,7 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
     spark = rows.sparkSession
     moments = rows.agg(*[F.avg(m).alias(f"mu_{m}") for m in metrics],
                        *[F.stddev_pop(m).alias(f"sd_{m}") for m in metrics]).first()
-    if moments is None:
+    if moments[f"mu_{metrics[0]}"] is None:  # no training rows
         return spark.createDataFrame([], "metric_name string, weight double, rank int")
     used = [m for m in metrics if moments[f"sd_{m}"] is not None and moments[f"sd_{m}"] > 0]
     scaled = rows.select("label", *[((F.col(m) - moments[f"mu_{m}"]) / moments[f"sd_{m}"]).alias(m)
@@ -289,6 +292,8 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=2 * l2,
                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
                                maxIter=max_iter, tol=1e-6).fit(features)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the win model did not converge in {max_iter} iterations")
     weights = [float(w) for w in model.coefficients.toArray()]
     table = spark.createDataFrame(list(zip(used, weights)), "metric_name string, weight double")
     order = Window.orderBy(F.desc(F.abs("weight")), "metric_name")

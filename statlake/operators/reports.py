@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions import scales
-from statlake.operators.cohorts import SURVEY_QUESTIONS
+from statlake.operators.cohorts import FETCHED_SYMPTOMS, SURVEY_QUESTIONS
 from statlake.operators.generic import counted_shares, latest_per_key, newest, top_k
 
 # Symptoms charted by severity, and the shorter display name one of them gets.
@@ -89,6 +89,17 @@ def latest_symptoms(cohort_symptom_rows: DataFrame) -> DataFrame:
     return best
 
 
+def latest_cohort_symptoms(symptom_reports: DataFrame, cohort: DataFrame,
+                           names: Sequence[str] = FETCHED_SYMPTOMS) -> DataFrame:
+    """The cohort's newest report of each listed symptom.
+
+    Reports are reduced to one per user and symptom before the join, so an
+    account that holds a large share of them never meets in one task.
+    """
+    latest = latest_symptoms(symptom_reports.where(F.col("symptom_name").isin(list(names))))
+    return latest.join(cohort.select("user_id"), "user_id", "left_semi")
+
+
 def symptom_severity_shares(latest: DataFrame,
                             symptoms: Sequence[str] = CHARTED_SYMPTOMS) -> DataFrame:
     """Per charted symptom and severity: count, share of the symptom's total, and a chart label."""

@@ -55,7 +55,7 @@ def _disk_backed_state(spark: SparkSession) -> None:
 
 
 def metric_store_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        max_files: int | None = 1) -> StreamingQuery:
+                        max_files: int | None = None) -> StreamingQuery:
     """Landed box-score files to long metric rows in a checkpointed Parquet sink.
 
     Stateless: every landed file is loaded whatever its game date, so late files
@@ -70,7 +70,7 @@ def metric_store_stream(spark: SparkSession, landing: str, sink: str, checkpoint
 
 
 def latest_symptom_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          max_files: int | None = 1) -> StreamingQuery:
+                          max_files: int | None = None) -> StreamingQuery:
     """Keep one row per (user, symptom): the report with the newest start date.
 
     Each micro-batch is upserted into a keyed table bucketed by user. The merge
@@ -93,7 +93,7 @@ def latest_symptom_stream(spark: SparkSession, landing: str, table: str, checkpo
 
 
 def weekly_session_users_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                                max_files: int | None = 1) -> StreamingQuery:
+                                max_files: int | None = None) -> StreamingQuery:
     """Running distinct users with sessions per Monday week, as activity rows stream in.
 
     A stateful deduplication of (week, user) feeds a stateful count per week;
@@ -120,7 +120,7 @@ def weekly_session_users_stream(spark: SparkSession, landing: str, table: str, c
 
 
 def feed_active_day_stream(spark: SparkSession, landing: str, tag: str, table: str,
-                           checkpoint: str, max_files: int | None = 1) -> StreamingQuery:
+                           checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Distinct (user, day) pairs of community feed events, as posts and comments stream in.
 
     Comments are matched to tagged posts with a stream-stream join, so a

@@ -107,6 +107,9 @@ def test_largest_rescaled_gap_matches_brute_force(spark, data_dir):
         for m in metrics:
             if r[m] is not None:
                 g[m] = (g[m] or 0.0) + float(r[m])
+    for g in games.values():  # a team's ratio is that of its totals
+        made, lost = g["assists"], g["turnovers"]
+        g["asst_to"] = None if made is None or lost is None else made / lost if lost else made
     want = {}
     for m in metrics:
         sd = np.array([g[m] for g in games.values() if g[m] is not None]).std()
@@ -142,6 +145,9 @@ def _team_games(rows, metrics):
         for m in metrics:
             if r[m] is not None:
                 g[m] = (g[m] or 0.0) + float(r[m])
+    for g in games.values():  # a team's ratio is that of its totals
+        made, lost = g["assists"], g["turnovers"]
+        g["asst_to"] = None if made is None or lost is None else made / lost if lost else made
     return games
 
 
@@ -260,3 +266,23 @@ def test_trailing_best_predictor_spans(spark):
     assert got[(30, "X")] == ("assists", 4)
     assert got[(15, "Y")] == (None, None)
     assert (7, "Y") not in got
+
+
+def test_team_ratio_is_that_of_its_totals(spark):
+    line = dict.fromkeys(league.PREDICTORS, 1.0)
+    rows = [("A", "B", "Outcome.WIN", 9, 1), ("A", "B", "Outcome.WIN", 1, 4), ("B", "A", "Outcome.LOSS", 3, 3)]
+    made = [{**line, "date": "2020-01-01", "team": t, "opponent": o, "outcome": r, "assists": a, "turnovers": n, "asst_to": a / n}
+            for t, o, r, a, n in rows]
+    gap = league.decided_games(spark.createDataFrame(made)).first()["asst_to"]
+    assert gap == pytest.approx((10 / 5 - 3 / 3) / 0.5)  # players' ratios would add up to 9.25
+
+
+def test_win_model_without_training_rows_is_empty(spark, data_dir):
+    current = league.current_enriched(read_box_scores(spark, f"{data_dir}/sf0.001/box_scores.parquet"))
+    assert league.win_predictor_ranking(current, since="2100-01-01").collect() == []
+
+
+def test_win_model_that_does_not_converge_raises(spark, data_dir):
+    current = league.current_enriched(read_box_scores(spark, f"{data_dir}/sf0.01/box_scores.parquet"))
+    with pytest.raises(RuntimeError, match="converge"):
+        league.win_predictor_ranking(current, max_iter=1)

@@ -53,3 +53,16 @@ def test_distinct_symptoms_combine_before_the_shuffle(spark, data_dir):
     first = plan.rsplit("Exchange hashpartitioning(", 1)
     assert "symptom_name" in first[1].split(")", 1)[0]
     assert "HashAggregate" in first[1]
+
+
+@pytest.mark.parametrize("run", [ch.run_latest_symptoms, ch.run_latest_health_report, ch.run_latest_survey_answers],
+                         ids=lambda f: f.__name__)
+def test_newest_rows_are_picked_before_the_first_shuffle(spark, data_dir, run):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(run(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    scan = next(part for part in plan.split("Exchange") if "start_date" in part and "FileScan" in part)
+    assert "partial_max" in scan
