@@ -17,6 +17,7 @@ from statlake.plans import box_scores as bx
 from statlake.plans import catalog as ct
 from statlake.plans import cohorts as ch
 from statlake.plans import metric_store as ms
+from statlake.plans import outcomes as oc
 
 CASES = {
     "enrich_box_scores": (bx.run_enrich_box_scores, bx.ENRICHED_BOX_SCORES_SQL),
@@ -66,6 +67,9 @@ CASES = {
     "approx_distinct_symptoms_per_user": (ch.run_approx_distinct_symptoms_per_user,
                                           ch.DISTINCT_SYMPTOMS_PER_USER_SQL),
     "publication_index": (ct.run_publication_index, ct.PUBLICATION_INDEX_SQL),
+    "signup_retention": (oc.run_signup_retention, oc.SIGNUP_RETENTION_SQL),
+    "symptom_change_after_treatment": (oc.run_symptom_change_after_treatment, oc.SYMPTOM_CHANGE_SQL),
+    "engagement_wellbeing_link": (oc.run_engagement_wellbeing_link, oc.ENGAGEMENT_WELLBEING_SQL),
 }
 
 STORE_CASES = {
