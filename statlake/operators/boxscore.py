@@ -137,6 +137,14 @@ def last_loaded_date(metrics: DataFrame) -> DataFrame:
     return metrics.agg(F.max("date").alias("last_date"))
 
 
+def stored_by_day(metrics: DataFrame) -> DataFrame:
+    """Per game day: stored rows, players, and distinct observations, NULL being a value."""
+    distinct = metrics.groupBy("date", "slug", "metric_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.groupBy("date").agg(
+        F.sum("copies").alias("rows"), F.count_distinct("slug").alias("players"),
+        F.count(F.lit(1)).alias("observations"))
+
+
 def validation_reason(box: DataFrame) -> DataFrame:
     """Add ``reason``: the first box-score rule the row breaks, NULL for a clean row.
 

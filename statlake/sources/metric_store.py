@@ -72,6 +72,15 @@ def replace_days(metrics: DataFrame, path: str) -> None:
      .partitionBy("date").parquet(path))
 
 
+def load_folder(store: str, load: str) -> str:
+    """Where one of several loads keeps its days in a store that they share.
+
+    Each load replaces days in its own folder only; ``read_metric_store`` of the
+    store returns the rows of all loads.
+    """
+    return f"{store.rstrip('/')}/load={load}"
+
+
 def append_metrics(metrics: DataFrame, path: str) -> None:
     """Append long rows; repeats are kept."""
     (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write.mode("append")

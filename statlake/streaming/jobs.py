@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,7 @@ from statlake.operators.engagement import tagged_posts
 from statlake.operators.generic import newest
 from statlake.session import prepare
 from statlake.sources.keyed_table import upsert
-from statlake.sources.metric_store import METRIC_COLUMNS
+from statlake.sources.metric_store import load_folder, replace_days
 from statlake.sources.tables import (
     BOX_SCORE_SCHEMA, DAILY_ACTIVITY_SCHEMA, FEED_EVENT_SCHEMA, SYMPTOM_REPORT_SCHEMA)
 
@@ -54,19 +56,24 @@ def _disk_backed_state(spark: SparkSession) -> None:
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def metric_store_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def metric_store_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         max_files: int | None = None) -> StreamingQuery:
-    """Landed box-score files to long metric rows in a checkpointed Parquet sink.
+    """Landed box-score files to long metric rows in a store that batch loads may share.
 
     Stateless: every landed file is loaded whatever its game date, so late files
-    for old days are never missed. The file sink's commit log makes each
-    micro-batch land exactly once across restarts; readers drop exact repeats.
+    for old days are never missed. Each micro-batch is a load of its own, named
+    for the checkpoint and the batch, so one that is repeated after a failure
+    replaces what it had written and no row is lost or stored twice.
     """
     prepare(spark)
     rows = box_scores_to_metrics(_files(spark, landing, BOX_SCORE_SCHEMA, max_files))
-    return (rows.select(*METRIC_COLUMNS).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start(sink))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        replace_days(batch, load_folder(store, f"stream-{stream}-{epoch}"))
+
+    return (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def latest_symptom_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,

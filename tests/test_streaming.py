@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from statlake.operators.boxscore import box_scores_to_metrics, dedup_metrics
+from statlake.operators.boxscore import box_scores_to_metrics, last_loaded_date, stored_by_day
+from statlake.sources.metric_store import load_folder, read_metric_store, replace_days
 from statlake.sources.tables import (
     BOX_SCORE_SCHEMA, COUNTERS, DAILY_ACTIVITY_SCHEMA, FEED_EVENT_SCHEMA, SYMPTOM_REPORT_SCHEMA)
 from statlake.streaming import jobs
@@ -68,17 +70,35 @@ def test_feed_stream_matches_comments_to_posts(spark, scratch):
     assert out == {10: 1, 11: 2}
 
 
-def test_metric_stream_picks_up_late_files(spark, scratch):
-    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+def test_metric_stream_shares_a_store_with_batch_loads(spark, scratch):
+    landing, store, ckpt = f"{scratch}/in", f"{scratch}/store", f"{scratch}/ckpt"
 
     def row(slug, day):
         return (slug, day, "Team.A", "Location.HOME", "Team.B", "Outcome.WIN", *[1] * len(COUNTERS),
                 f"box_scores/{day}.csv", TS(2024, 3, 1))
 
-    land(spark, [row("a", D(2024, 2, 1))], BOX_SCORE_SCHEMA, landing)
-    jobs.run_available(jobs.metric_store_stream(spark, landing, sink, ckpt))
+    first = [row("a", D(2024, 2, 1))]
+    replace_days(box_scores_to_metrics(spark.createDataFrame(first, BOX_SCORE_SCHEMA)), load_folder(store, "batch"))
+    land(spark, [row("c", D(2024, 2, 1))], BOX_SCORE_SCHEMA, landing)
+    jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    # A late file for an old day, with a row that the store holds already.
     land(spark, [row("b", D(2023, 1, 1)), row("a", D(2024, 2, 1))], BOX_SCORE_SCHEMA, landing)
-    jobs.run_available(jobs.metric_store_stream(spark, landing, sink, ckpt))
-    got = dedup_metrics(spark.read.parquet(sink))
-    want = dedup_metrics(box_scores_to_metrics(spark.read.schema(BOX_SCORE_SCHEMA).parquet(landing)))
-    assert sorted(got.collect()) == sorted(want.collect()) and got.where(F.col("slug") == "b").count() == 19
+    for _ in range(2):  # the second start finds nothing new
+        jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    stored = read_metric_store(spark, store)
+    assert {tuple(r) for r in stored_by_day(stored).collect()} == {
+        (D(2024, 2, 1), 57, 2, 38), (D(2023, 1, 1), 19, 1, 19)}
+    assert last_loaded_date(stored).first()[0] == D(2024, 2, 1)
+    assert stored.where(F.col("slug") == "b").count() == 19
+
+
+def test_a_repeated_micro_batch_is_stored_once(spark, scratch):
+    """A crash after the write but before the checkpoint's commit makes Spark run the batch again."""
+    landing, store, ckpt = f"{scratch}/in", f"{scratch}/store", f"{scratch}/ckpt"
+    land(spark, [("a", D(2024, 2, 1), "Team.A", "Location.HOME", "Team.B", "Outcome.WIN", *[1] * len(COUNTERS),
+                  "box_scores/a.csv", TS(2024, 3, 1))], BOX_SCORE_SCHEMA, landing)
+    jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    for name in ("0", ".0.crc"):
+        (Path(ckpt) / "commits" / name).unlink(missing_ok=True)
+    jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    assert read_metric_store(spark, store).count() == 19
