@@ -16,27 +16,35 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return unless_missing(lambda: spark.read.schema(schema).parquet(path))
 
 
+def among(column: str, values: Sequence) -> Column:
+    """Whether ``column`` holds one of ``values``, of which NULL may be one."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
            partition_by: Sequence[str], precedence: Sequence[Column] = ()) -> None:
     """Merge ``batch`` into the keyed table at ``path``.
 
     Only partitions the batch touches are read and rewritten (dynamic partition
-    overwrite); the semi join on partition columns lets Spark prune the others.
+    overwrite). Their values are looked up first, at most one per partition folder,
+    so the scan of the table skips the other folders whatever plan the batch has.
     Per key, the row with the largest ``precedence`` tuple wins, then the batch
     row over the stored one, then the larger row as a whole, so exact repeats
     collapse and replaying a batch changes nothing. ``batch`` must carry the
     partition columns.
     """
     columns = batch.columns
+    batch = batch.persist()  # read for its partitions, then merged
     incoming = batch.withColumn("_from_batch", F.lit(True))
     existing = read_keyed(spark, path, batch.schema)
     if existing is not None:
-        touched = batch.select(*partition_by).distinct()
-        stored = (existing.join(touched, list(partition_by), "left_semi")
-                  .select(*columns).withColumn("_from_batch", F.lit(False)))
-        incoming = stored.unionByName(incoming)
+        for column in partition_by:
+            existing = existing.where(among(column, [r[0] for r in batch.select(column).distinct().collect()]))
+        incoming = existing.select(*columns).withColumn("_from_batch", F.lit(False)).unionByName(incoming)
     rest = [c for c in columns if c not in keys]
     rank = [*precedence, F.col("_from_batch")]
     merged = latest_per_key(incoming, keys, rank, rest).select(*columns)
     (balanced_by(merged, *partition_by).write.option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy(*partition_by).parquet(path))
+    batch.unpersist()
