@@ -35,23 +35,24 @@ def csv_export(df: DataFrame, path: str, partition_by: str | None = None) -> Non
 
 def json_store_scan(spark: SparkSession, path: str,
                     schema: T.StructType = METRIC_SCHEMA) -> DataFrame:
-    """Read the feature store: JSON array files and JSON Lines files in one folder.
+    """Read the feature store: files of JSON objects or arrays, one a line, and of one array over many lines.
 
-    Array files, on one line or indented over many, are those with a line that
-    begins with a bracket; there are few of them, and only their names reach the
-    driver. A missing store is empty; a malformed record raises (FAILFAST) rather
+    The latter have a line that opens an array without closing it; there are few
+    of them, and only their names reach the driver. A missing store is empty; a malformed record raises (FAILFAST) rather
     than being skipped, so a damaged store is never mistaken for a short one.
     """
     text = unless_missing(lambda: spark.read.text(path))
     if text is None:
         return spark.createDataFrame([], schema)
     text = text.select("value", F.col("_metadata.file_path").alias("file"))
-    arrays = [r.file for r in text.where(F.ltrim("value").startswith("[")).select("file").distinct().collect()]
-    lines = text.where((F.trim("value") != "") & ~F.col("file").isin(arrays)).select(
-        F.from_json("value", schema, {"mode": "FAILFAST"}).alias("row")).select("row.*")
-    if not arrays:
+    opens, closes = F.trim("value").startswith("["), F.trim("value").endswith("]")
+    indented = [r.file for r in text.where(opens & ~closes).select("file").distinct().collect()]
+    array = F.when(opens, F.col("value")).otherwise(F.concat(F.lit("["), "value", F.lit("]")))
+    lines = text.where((F.trim("value") != "") & ~F.col("file").isin(indented)).select(
+        F.inline(F.from_json(array, T.ArrayType(schema), {"mode": "FAILFAST"})))
+    if not indented:
         return lines
-    return lines.unionByName(spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", True).json(arrays))
+    return lines.unionByName(spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", True).json(indented))
 
 
 def json_store_append(spark: SparkSession, rows: DataFrame, path: str,

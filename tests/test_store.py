@@ -159,5 +159,7 @@ def test_feature_store_reads_indented_arrays(spark, scratch):
         f.write('[\n  {\n    "slug": "p1",\n    "date": "2020-01-01",\n    "metric_name": "steals",\n    "value": 2.0\n  }\n]\n')
     with open(f"{store}/lines.json", "w") as f:
         f.write('{"slug": "p2", "date": "2020-01-02", "metric_name": "steals", "value": 1}\n')
-    assert sorted((r.slug, r.date, r.value) for r in json_store_scan(spark, store).collect()) == [
-        ("p1", D(2020, 1, 1), 2.0), ("p2", D(2020, 1, 2), 1.0)]
+    with open(f"{store}/arrays.json", "w") as f:
+        f.write('[{"slug": "p3", "value": 3}, {"slug": "p4", "value": 4}]\n[]\n[{"slug": "p5", "value": 5}]\n')
+    assert {(r.slug, r.date, r.value) for r in json_store_scan(spark, store).collect()} == {
+        ("p1", D(2020, 1, 1), 2.0), ("p2", D(2020, 1, 2), 1.0), ("p3", None, 3.0), ("p4", None, 4.0), ("p5", None, 5.0)}
