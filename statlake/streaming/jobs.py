@@ -1,4 +1,9 @@
-"""Streaming loads and keyed-table maintenance."""
+"""Streaming loads into the metric store and into keyed tables.
+
+Each micro-batch is written as a load of its own, named for the stream's checkpoint
+and the batch. One that Spark repeats after a failure replaces what it had
+written, so no row is lost or counted twice, and no batch rewrites earlier ones.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +18,15 @@ from statlake.operators.boxscore import box_scores_to_metrics
 from statlake.operators.engagement import tagged_posts
 from statlake.operators.generic import newest
 from statlake.session import prepare
-from statlake.sources.keyed_table import upsert
+from statlake.sources.keyed_table import add_load, read_newest
 from statlake.sources.metric_store import load_folder, replace_days
 from statlake.sources.tables import (
     BOX_SCORE_SCHEMA, DAILY_ACTIVITY_SCHEMA, FEED_EVENT_SCHEMA, SYMPTOM_REPORT_SCHEMA)
 
-KEY_BUCKETS = 16
-
-WEEK_COUNT_SCHEMA = T.StructType([T.StructField("week", T.DateType()),
-                                  T.StructField("users", T.LongType()),
-                                  T.StructField("epoch", T.LongType())])
+LATEST_SYMPTOM_SCHEMA = T.StructType([SYMPTOM_REPORT_SCHEMA[c] for c in (
+    "user_id", "symptom_name", "report_start_date", "report_id", "symptom_severity_label")])
+WEEK_COUNT_SCHEMA = "week date, users long"
+ACTIVE_DAY_SCHEMA = "site_user_id long, day date"
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -40,8 +44,12 @@ def _files(spark: SparkSession, landing: str, schema: T.StructType,
     return reader.parquet(landing)
 
 
-def _bucket(*cols: str):
-    return F.pmod(F.xxhash64(*cols), F.lit(KEY_BUCKETS)).cast("int")
+def _load_name(checkpoint: str, epoch: int) -> str:
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{epoch}"
+
+
+def _newest_report():
+    return newest("report_start_date", "report_id", nulls="last")
 
 
 def _disk_backed_state(spark: SparkSession) -> None:
@@ -61,16 +69,13 @@ def metric_store_stream(spark: SparkSession, landing: str, store: str, checkpoin
     """Landed box-score files to long metric rows in a store that batch loads may share.
 
     Stateless: every landed file is loaded whatever its game date, so late files
-    for old days are never missed. Each micro-batch is a load of its own, named
-    for the checkpoint and the batch, so one that is repeated after a failure
-    replaces what it had written and no row is lost or stored twice.
+    for old days are never missed.
     """
     prepare(spark)
     rows = box_scores_to_metrics(_files(spark, landing, BOX_SCORE_SCHEMA, max_files))
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def load(batch: DataFrame, epoch: int) -> None:
-        replace_days(batch, load_folder(store, f"stream-{stream}-{epoch}"))
+        replace_days(batch, load_folder(store, _load_name(checkpoint, epoch)))
 
     return (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -80,20 +85,16 @@ def latest_symptom_stream(spark: SparkSession, landing: str, table: str, checkpo
                           max_files: int | None = None) -> StreamingQuery:
     """Keep one row per (user, symptom): the report with the newest start date.
 
-    Each micro-batch is upserted into a keyed table bucketed by user. The merge
-    takes the maximum of (has start date, start date, report id), so a late,
-    older report never displaces a newer one, copies change nothing, and a
-    micro-batch replayed after a failure leaves the same table.
+    Each micro-batch adds its newest row per key; ``read_latest_symptoms`` picks
+    among them by (has start date, start date, report id), so a late, older report
+    never displaces a newer one and copies change nothing.
     """
     prepare(spark)
     stream = _files(spark, landing, SYMPTOM_REPORT_SCHEMA, max_files)
-    columns = ["user_id", "symptom_name", "report_start_date", "report_id",
-               "symptom_severity_label"]
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*columns).withColumn("bucket", _bucket("user_id"))
-        upsert(batch.sparkSession, table, rows, ["user_id", "symptom_name"], ["bucket"],
-               precedence=newest("report_start_date", "report_id", nulls="last"))
+        add_load(table, _load_name(checkpoint, epoch), batch.select(*LATEST_SYMPTOM_SCHEMA.names),
+                 ["user_id", "symptom_name"], _newest_report())
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -106,8 +107,8 @@ def weekly_session_users_stream(spark: SparkSession, landing: str, table: str, c
     A stateful deduplication of (week, user) feeds a stateful count per week;
     both states live in the checkpoint (RocksDB when the session has no other
     state store), so a restart resumes the counts. Late rows for old weeks still
-    count because no watermark drops them. Each epoch's updated counts are
-    upserted into a keyed table, the newest epoch winning.
+    count because no watermark drops them. Each micro-batch adds the counts it
+    changed; counts only grow, so the largest is the newest.
     """
     prepare(spark)
     _disk_backed_state(spark)
@@ -118,9 +119,7 @@ def weekly_session_users_stream(spark: SparkSession, landing: str, table: str, c
               .groupBy("week").agg(F.count(F.lit(1)).alias("users")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("epoch", F.lit(epoch).cast("long")).withColumn(
-            "bucket", F.year("week"))
-        upsert(batch.sparkSession, table, rows, ["week"], ["bucket"], precedence=[F.col("epoch")])
+        add_load(table, _load_name(checkpoint, epoch), batch, ["week"], [F.col("users")])
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -132,8 +131,8 @@ def feed_active_day_stream(spark: SparkSession, landing: str, tag: str, table: s
 
     Comments are matched to tagged posts with a stream-stream join, so a
     comment counts once its post has been seen. Without a watermark both sides
-    stay in state: comments may come long after their post. Pairs are upserted
-    into a keyed table bucketed by user; active days per user are counted from it.
+    stay in state: comments may come long after their post. Each micro-batch adds
+    its distinct pairs; ``read_feed_active_days`` counts each pair once.
     """
     prepare(spark)
     _disk_backed_state(spark)
@@ -147,22 +146,20 @@ def feed_active_day_stream(spark: SparkSession, landing: str, tag: str, table: s
              .select("site_user_id", F.to_date("created_at").alias("day")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", _bucket("site_user_id"))
-        upsert(batch.sparkSession, table, rows, ["site_user_id", "day"], ["bucket"])
+        batch.distinct().write.mode("overwrite").parquet(load_folder(table, _load_name(checkpoint, epoch)))
 
     return (pairs.writeStream.outputMode("append").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_latest_symptoms(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("user_id", "symptom_name", "report_start_date",
-                                            "report_id", "symptom_severity_label")
+    return read_newest(spark, table, LATEST_SYMPTOM_SCHEMA, ["user_id", "symptom_name"], _newest_report())
 
 
 def read_week_users(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("week", "users")
+    return read_newest(spark, table, WEEK_COUNT_SCHEMA, ["week"], [F.col("users")])
 
 
 def read_feed_active_days(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.parquet(table).groupBy("site_user_id")
-            .agg(F.count(F.lit(1)).alias("feed_days")))
+    pairs = spark.read.schema(ACTIVE_DAY_SCHEMA).parquet(table).select("site_user_id", "day").distinct()
+    return pairs.groupBy("site_user_id").agg(F.count(F.lit(1)).alias("feed_days"))
