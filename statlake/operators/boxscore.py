@@ -55,6 +55,24 @@ def dedup_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.distinct()
 
 
+def distinct_box_metrics(box: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """``dedup_metrics`` of a box-score table's long rows.
+
+    Landed rows are shuffled as they are, repeats left out in each task, and
+    reshaped only where all landings of a player and day have met: a nineteenth
+    of the long rows crosses the network.
+    """
+    values = [(outcome_value("outcome") if m == "outcome" else F.col(m)).cast("double").alias(m) for m in metrics]
+    landings = (enrich_box_scores(box).select("slug", "date", F.struct(*values).alias("landing"))
+                .groupBy("slug", "date").agg(F.collect_set("landing").alias("landings")))
+
+    def observed(metric: str):
+        return F.transform(F.array_distinct(F.col("landings")[metric]),
+                           lambda v: F.struct(F.lit(metric).alias("metric_name"), v.alias("value")))
+
+    return landings.select("slug", "date", F.inline(F.flatten(F.array(*map(observed, metrics)))))
+
+
 def leaderboard_order() -> list:
     return [F.desc_nulls_last("value"), F.asc("date"), F.asc("slug")]
 
@@ -77,16 +95,16 @@ def metric_leaderboards(metrics: DataFrame, names: Sequence[str] = LEADERBOARD_M
             .select("metric_name", "rank", "slug", "date", "value"))
 
 
-def current_box_scores(box: DataFrame) -> DataFrame:
-    """One row per ``(slug, date)``: the landing with the largest ``landed_at``.
+def current_box_scores(box: DataFrame, keys: Sequence[str] = ("slug", "date")) -> DataFrame:
+    """One row per ``keys``: the landing with the largest ``landed_at``.
 
     Exact repeats collapse. Ties between different rows resolve by comparing the
     whole row, so the choice is the same on every run.
     """
-    rest = [c for c in box.columns if c not in ("slug", "date", "landed_at")]
+    rest = [c for c in box.columns if c not in (*keys, "landed_at")]
     packed = F.struct(F.col("landed_at"), *[F.col(c) for c in rest])
-    return (box.groupBy("slug", "date").agg(F.max(packed).alias("_row"))
-            .select("slug", "date", *[F.col(f"_row.{c}").alias(c) for c in rest],
+    return (box.groupBy(*keys).agg(F.max(packed).alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest],
                     F.col("_row.landed_at").alias("landed_at"))
             .select(*box.columns))
 

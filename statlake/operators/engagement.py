@@ -12,30 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators.generic import week_spine, week_start
+from statlake.sources.tables import DAILY_ACTIVITY_SCHEMA
 
 EVENT_COLUMNS = ["site_user_id", "stream_event_id", "created_at"]
 
-# Activity counters and flags summed per user, with their output names.
-ACTIVITY_SUMS = [
-    ("sessions", "session_count"), ("session_minutes", "session_minutes"),
-    ("pms_sent", "messages_sent_count"), ("pms_received", "messages_received_count"),
-    ("forum_posts", "forum_post_count"), ("forum_topic_list_views", "forum_topic_views_count"),
-    ("feed_comments_given", "feed_comments_given_count"),
-    ("feed_comments_received", "feed_comments_received_count"),
-    ("feed_follows", "feed_follows_count"), ("feed_likes_given", "feed_likes_given_count"),
-    ("feed_likes_received", "feed_likes_received_count"),
-    ("symptom_reports", "symptom_reports_count"),
-    ("treatment_evaluations", "treatment_eval_count"),
-    ("sessions_day", "session_days"), ("pms_sent_day", "messages_sent_days"),
-    ("pms_received_day", "messages_received_days"), ("forum_posts_day", "forum_post_days"),
-    ("forum_topic_list_views_day", "forum_topic_view_days"),
-    ("feed_comments_given_day", "feed_comment_given_days"),
-    ("feed_comments_received_day", "feed_comment_received_days"),
-    ("feed_follows_day", "feed_follow_days"), ("feed_likes_given_day", "feed_likes_given_days"),
-    ("feed_likes_received_day", "feed_likes_received_days"),
-    ("symptom_reports_day", "symptom_reports_days"),
-    ("treatment_evaluations_day", "treatment_eval_days"), ("instant_mes_day", "dailyme_days"),
-]
+# Activity counters and day flags summed per user, with their output names: a sum of flags counts days.
+ACTIVITY_SUMS = [(c, f"{c}s" if c.endswith("_day") else c) for c in DAILY_ACTIVITY_SCHEMA.names[2:]]
 
 WEEKLY_MEASURES = ["sessions", "checkins", "forum_posts", "feed", "symptom_reports",
                    "treatment_evaluations"]
@@ -124,8 +106,7 @@ def engagement_by_range(users: DataFrame, profiles: DataFrame, memberships: Data
     """
     from statlake.operators.cohorts import condition_cohort
 
-    cohort = (condition_cohort(users, profiles, condition)
-              .where(F.col("user_id").isNotNull()).select("user_id", "site_user_id"))
+    cohort = condition_cohort(users, profiles, condition).where(F.col("user_id").isNotNull())
     sums = _activity_sums(activity.where(in_range("calendar_date", start, end)), ["user_id"])
     names = membership_names(users, memberships, community_pattern).select(
         "user_id", "community_names", "memberships")
@@ -136,7 +117,7 @@ def engagement_by_range(users: DataFrame, profiles: DataFrame, memberships: Data
            .withColumn("feed_days", F.coalesce("feed_days", F.lit(0)))
            .withColumn("week", F.lit(str(start))))
     out = _per_membership(out) if per_membership else out
-    return out.select("week", "user_id", "site_user_id", "community_names",
+    return out.select("week", "user_id", "site_user_id", "metric_guid", "community_names",
                       *[n for _, n in ACTIVITY_SUMS], "feed_days")
 
 
@@ -147,8 +128,7 @@ def weekly_engagement(users: DataFrame, profiles: DataFrame, memberships: DataFr
     """``engagement_by_range`` per seven-day span from ``start``, in one pass over activity."""
     from statlake.operators.cohorts import condition_cohort
 
-    cohort = (condition_cohort(users, profiles, condition)
-              .where(F.col("user_id").isNotNull()).select("user_id", "site_user_id"))
+    cohort = condition_cohort(users, profiles, condition).where(F.col("user_id").isNotNull())
     rows = (activity.where(in_range("calendar_date", start, end))
             .withColumn("week_of", week_start("calendar_date", start)))
     sums = _activity_sums(rows, ["user_id", "week_of"])
@@ -162,7 +142,7 @@ def weekly_engagement(users: DataFrame, profiles: DataFrame, memberships: DataFr
            .withColumn("feed_days", F.coalesce("feed_days", F.lit(0)))
            .withColumn("week", F.col("week_of").cast("string")))
     out = _per_membership(out) if per_membership else out
-    return out.select("week", "user_id", "site_user_id", "community_names",
+    return out.select("week", "user_id", "site_user_id", "metric_guid", "community_names",
                       *[n for _, n in ACTIVITY_SUMS], "feed_days")
 
 

@@ -22,9 +22,9 @@ EDGE_METRICS = [m for m in PREDICTORS if m != "points"]
 TRAILING_DAYS = (7, 15, 30)
 
 
-def current_enriched(box: DataFrame) -> DataFrame:
+def current_enriched(box: DataFrame, keys: Sequence[str] = ("slug", "date")) -> DataFrame:
     """Current landing of every player-game, enriched."""
-    return enrich_box_scores(current_box_scores(box))
+    return enrich_box_scores(current_box_scores(box, keys))
 
 
 def daily_league_totals(current: DataFrame) -> DataFrame:
@@ -141,7 +141,8 @@ def trailing_team_wins(current: DataFrame, days: Sequence[int] = TRAILING_DAYS)
     return games.select("team", "date", "won", *cols)
 
 
-def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> DataFrame:
+def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS,
+                  game: Sequence[str] = ("date",)) -> DataFrame:
     """One row per decided game: date, winner, loser and one rescaled gap column per metric.
 
     Player lines are summed per team-game. A game pairs the winning and losing
@@ -150,7 +151,8 @@ def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> Da
     winner-minus-loser difference of standardized team-game sums, which equals
     the raw difference over the population deviation of all team-games (the
     mean cancels). Equal raw gaps therefore give bit-identical values. A metric
-    that never varies has a NULL gap.
+    that never varies has a NULL gap. ``game`` names the columns, ``date`` among
+    them, that tell two games of the same teams apart.
     """
     # A ratio of sums, as players' ratios don't add up to their team's.
     made, lost = F.sum("assists").cast("double"), F.sum("turnovers")
@@ -158,16 +160,15 @@ def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> Da
     sums = [ratio.alias(m) if m == "asst_to" else F.sum(F.col(m).cast("double")).alias(m) for m in metrics]
     # Team-games are read twice (deviations, then the pairing join); writing
     # them once keeps the box-score scan and its shuffles from running twice.
-    tg = checkpointed(current.groupBy("date", "team", "opponent")
+    tg = checkpointed(current.groupBy(*game, "team", "opponent")
                       .agg(F.max(outcome_value("outcome") == 1.0).alias("won"),
                            F.max(outcome_value("outcome") == 0.0).alias("lost"), *sums))
     # One row of deviations over all team-games, computed in a single pass and used as literals.
     sd = tg.agg(*[F.stddev_pop(m).alias(m) for m in metrics]).first()
     winners = tg.where(F.col("won") & ~F.col("lost")).alias("w")
     losers = tg.where(F.col("lost") & ~F.col("won")).alias("l")
-    games = winners.join(losers, (F.col("w.date") == F.col("l.date"))
-                         & (F.col("w.opponent") == F.col("l.team"))
-                         & (F.col("w.team") == F.col("l.opponent")))
+    games = winners.join(losers, [F.col(f"w.{g}") == F.col(f"l.{g}") for g in game]
+                         + [F.col("w.opponent") == F.col("l.team"), F.col("w.team") == F.col("l.opponent")])
 
     def gap(m: str):
         if not sd[m]:
@@ -179,13 +180,13 @@ def decided_games(current: DataFrame, metrics: Sequence[str] = PREDICTORS) -> Da
 
 
 def largest_rescaled_gap(current: DataFrame, metrics: Sequence[str] = PREDICTORS,
-                         k: int = 10) -> DataFrame:
+                         k: int = 10, game: Sequence[str] = ("date",)) -> DataFrame:
     """Per metric, the ``k`` decided games with the largest rescaled winner-minus-loser gap.
 
     Ties go to the earlier date, then the winner's name. ``row_number <= k``
     lets Spark keep only k rows per metric in each task before the shuffle.
     """
-    games = decided_games(current, metrics)
+    games = decided_games(current, metrics, game)
     long = games.select("date", "winner", "loser", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("gap")) for m in metrics]))
         .alias("g")).select("date", "winner", "loser", "g.metric_name", "g.gap")
@@ -260,12 +261,13 @@ def metric_quantiles(metrics: DataFrame, probabilities: Sequence[float] = (0.25,
 
 
 def win_predictor_ranking(current: DataFrame, since="1979-10-01",
-                          metrics: Sequence[str] = PREDICTORS, l2: float = 0.01,
+                          metrics: Sequence[str] = EDGE_METRICS, l2: float = 0.01,
                           max_iter: int = 500) -> DataFrame:
     """Rank metrics by their weight in an L2-penalized logistic model of a win.
 
-    Training rows are player-games from ``since`` with a known outcome and every
-    metric present. Metrics are standardized (constant ones dropped) and the
+    Training rows are player-games from ``since`` that were won or lost and have
+    every metric; without both outcomes there is no model and no row. Points are
+    left out, as a team's points decide the game. Metrics are standardized (constant ones dropped) and the
     model minimizes mean log-loss plus ``l2`` times the sum of squared weights.
     MLlib's penalty is ``regParam / 2`` times that sum, hence ``regParam = 2 * l2``.
     """
@@ -273,7 +275,7 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
     from pyspark.ml.feature import VectorAssembler
 
     y = outcome_value("outcome")
-    rows = current.where((F.col("date") >= F.lit(since).cast("date")) & y.isNotNull())
+    rows = current.where((F.col("date") >= F.lit(since).cast("date")) & y.isin(0.0, 1.0))
     for m in metrics:
         rows = rows.where(F.col(m).isNotNull())
     # Training rows are read by the moments pass and again by the fit; writing
@@ -282,8 +284,9 @@ def win_predictor_ranking(current: DataFrame, since="1979-10-01",
                                     *[F.col(m).cast("double").alias(m) for m in metrics]))
     spark = rows.sparkSession
     moments = rows.agg(*[F.avg(m).alias(f"mu_{m}") for m in metrics],
-                       *[F.stddev_pop(m).alias(f"sd_{m}") for m in metrics]).first()
-    if moments[f"mu_{metrics[0]}"] is None:  # no training rows
+                       *[F.stddev_pop(m).alias(f"sd_{m}") for m in metrics],
+                       F.avg("label").alias("won")).first()
+    if moments["won"] in (None, 0.0, 1.0):
         return spark.createDataFrame([], "metric_name string, weight double, rank int")
     used = [m for m in metrics if moments[f"sd_{m}"] is not None and moments[f"sd_{m}"] > 0]
     scaled = rows.select("label", *[((F.col(m) - moments[f"mu_{m}"]) / moments[f"sd_{m}"]).alias(m)

@@ -41,7 +41,7 @@ def run_unpivot_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_dedup_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return ops.dedup_metrics(ops.box_scores_to_metrics(landed(spark, base)))
+    return ops.distinct_box_metrics(landed(spark, base))
 
 
 def run_metric_leaderboards(spark: SparkSession, base: str) -> DataFrame:
@@ -113,8 +113,7 @@ def run_box_score_upsert(spark: SparkSession, base: str) -> DataFrame:
     box = landed(spark, base)
     merge_box_scores(spark, box, path)
     merge_box_scores(spark, box, path)  # a replay of the same files changes nothing
-    return (spark.read.parquet(path)
-            .select("slug", "date", "outcome", "seconds_played", "assists", "turnovers", "landed_at"))
+    return spark.read.parquet(path).select(*BOX_SCORE_SCHEMA.names)
 
 
 def run_daily_league_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +154,7 @@ def run_win_predictor_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_approx_metric_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return league.metric_quantiles(ops.dedup_metrics(ops.box_scores_to_metrics(landed(spark, base))))
+    return league.metric_quantiles(ops.distinct_box_metrics(landed(spark, base)))
 
 
 # Expected-result SQL (DuckDB) for the jobs above, over the landed tables as views.
@@ -233,10 +232,6 @@ CURRENT_BOX_SCORES_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY slug, \"date\" "
     f"ORDER BY landed_at DESC, {_TIE_ORDER}) AS rn FROM box_scores) WHERE rn = 1")
 
-CURRENT_BOX_SCORE_COLUMNS_SQL = (
-    "SELECT slug, \"date\", outcome, seconds_played, assists, turnovers, landed_at "
-    f"FROM ({CURRENT_BOX_SCORES_SQL})")
-
 _CURRENT_ENRICHED_SQL = f"SELECT *, {_DERIVED_SQL} FROM ({CURRENT_BOX_SCORES_SQL})"
 
 DAILY_LEAGUE_TOTALS_SQL = (

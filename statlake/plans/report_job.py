@@ -31,8 +31,11 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
                         community: str = ch.COMMUNITY, as_of: str = ch.AS_OF,
                         start: str = ch.RANGE_START, end: str = ch.RANGE_END,
                         tag: str = ch.FEED_TAG, index_condition: str = ch.CONDITION,
-                        micro_ids: Sequence[int] | None = None) -> DataFrame:
-    """Write every chart table under ``out/<table>`` and return (table, rows) per table."""
+                        micro_ids: Sequence[int] = ()) -> DataFrame:
+    """Write every chart table under ``out/<table>`` and return (table, rows) per table.
+
+    ``micro_ids`` are the treatments that count as micro-interventions.
+    """
     scratch = work_dir(spark, "cohort-report")
     cohort = co.community_cohort(w.users, w.memberships, community)
     profile = _materialize(ch.profile_view(w, community, as_of), f"{scratch}/profile")
@@ -53,14 +56,15 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
         "top_treatments": rp.top_treatments(treated),
         "weekly_active_users": en.weekly_active_users(w.daily_activity, w.users, w.feed_events,
                                                       start, end, tag),
+        "weekly_engagement": en.weekly_engagement(w.users, w.profiles, w.memberships, w.daily_activity,
+                                                  w.feed_events, start, end, tag, index_condition),
+        "top_micro_interventions": rp.top_micro_interventions(treated, micro_ids),
         "weekly_peer_interaction": en.weekly_peer_interaction(w.daily_activity, cohort, start, end),
     }
     for by in rp.AGE_GROUPS:
         tables[f"age_histogram_{by}"] = rp.age_histogram(profile, community, as_of, by)
     for rating in rp.RATINGS:
         tables[f"treatment_rating_shares_{rating}"] = rp.treatment_rating_shares(latest_eval, rating)
-    if micro_ids:
-        tables["top_micro_interventions"] = rp.top_micro_interventions(treated, micro_ids)
 
     # No coalesce(1): it would fold into the aggregation before it and run that
     # stage's whole shuffle read in one task. Adaptive execution already merges
@@ -78,7 +82,3 @@ def build_cohort_report(spark: SparkSession, w: Warehouse, out: str,
     for c in counts[1:]:
         summary = summary.unionByName(c)
     return summary
-
-
-def run_cohort_report_build(spark: SparkSession, base: str) -> DataFrame:
-    return build_cohort_report(spark, ch.warehouse(spark, base), work_dir(spark, "report"))

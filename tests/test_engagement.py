@@ -84,10 +84,10 @@ def test_engagement_sums_each_user_once(spark):
     ])
     out = {r.user_id: r for r in en.engagement_by_range(users, profiles, memberships, act, feed(spark),
                                                           "2024-01-01", "2024-01-08", TAG, "x").collect()}
-    assert out["u1"].session_count == 3 and out["u1"].session_minutes == 6
+    assert out["u1"].sessions == 3 and out["u1"].session_minutes == 6
     assert out["u1"].community_names == ["A", "B"] and out["u2"].community_names is None
     assert out["u1"].feed_days == 0 and out["u1"].week == "2024-01-01"
-    inflated = {r.user_id: r.session_count for r in en.engagement_by_range(
+    inflated = {r.user_id: r.sessions for r in en.engagement_by_range(
         users, profiles, memberships, act, feed(spark), "2024-01-01", "2024-01-08", TAG, "x",
         per_membership=True).collect()}
     assert inflated == {"u1": 6, "u2": 3}

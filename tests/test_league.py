@@ -43,12 +43,12 @@ def test_correlation_matches_numpy(current):
 def test_win_predictor_matches_newton_fit(spark, current):
     ranked = {r.metric_name: r for r in league.win_predictor_ranking(current).collect()}
     since = dt.date(1979, 10, 1)
-    rows = [r for r in current.select("date", outcome_value("outcome").alias("y"), *league.PREDICTORS).collect()
-            if r.date >= since and r.y is not None and all(r[m] is not None for m in league.PREDICTORS)]
-    x = np.array([[float(r[m]) for m in league.PREDICTORS] for r in rows])
+    rows = [r for r in current.select("date", outcome_value("outcome").alias("y"), *league.EDGE_METRICS).collect()
+            if r.date >= since and r.y in (0, 1) and all(r[m] is not None for m in league.EDGE_METRICS)]
+    x = np.array([[float(r[m]) for m in league.EDGE_METRICS] for r in rows])
     y = np.array([r.y for r in rows])
     keep = x.std(axis=0) > 0
-    used = [m for m, k in zip(league.PREDICTORS, keep) if k]
+    used = [m for m, k in zip(league.EDGE_METRICS, keep) if k]
     z = (x[:, keep] - x[:, keep].mean(axis=0)) / x[:, keep].std(axis=0)
     a = np.hstack([np.ones((len(z), 1)), z])
     w = np.zeros(a.shape[1])
@@ -61,7 +61,7 @@ def test_win_predictor_matches_newton_fit(spark, current):
         w -= np.linalg.solve(hess, grad)
     assert set(ranked) == set(used)
     for m, weight in zip(used, w[1:]):
-        assert ranked[m].weight == pytest.approx(weight, abs=0.05)
+        assert ranked[m].weight == pytest.approx(weight, abs=0.01)
     order = sorted(used, key=lambda m: -abs(ranked[m].weight))
     assert [ranked[m].rank for m in order] == list(range(1, len(used) + 1))
 
@@ -280,6 +280,7 @@ def test_team_ratio_is_that_of_its_totals(spark):
 def test_win_model_without_training_rows_is_empty(spark, data_dir):
     current = league.current_enriched(read_box_scores(spark, f"{data_dir}/sf0.001/box_scores.parquet"))
     assert league.win_predictor_ranking(current, since="2100-01-01").collect() == []
+    assert league.win_predictor_ranking(current.where("outcome = 'Outcome.WIN'")).collect() == []
 
 
 def test_win_model_that_does_not_converge_raises(spark, data_dir):

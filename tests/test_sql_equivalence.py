@@ -30,7 +30,7 @@ CASES = {
     "trailing_window_extract": (bx.run_trailing_window_extract, bx.TRAILING_WINDOWS_SQL),
     "box_score_validation": (bx.run_box_score_validation, bx.BOX_SCORE_REASONS_SQL),
     "late_landing_report": (bx.run_late_landing_report, bx.LATE_LANDINGS_SQL),
-    "box_score_upsert": (bx.run_box_score_upsert, bx.CURRENT_BOX_SCORE_COLUMNS_SQL),
+    "box_score_upsert": (bx.run_box_score_upsert, bx.CURRENT_BOX_SCORES_SQL),
     "daily_league_totals": (bx.run_daily_league_totals, bx.DAILY_LEAGUE_TOTALS_SQL),
     "daily_league_counters": (bx.run_daily_league_counters, bx.DAILY_LEAGUE_COUNTERS_SQL),
     "player_season_totals": (bx.run_player_season_totals, bx.PLAYER_SEASON_TOTALS_SQL),
