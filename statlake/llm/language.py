@@ -9,7 +9,9 @@ probabilities and the score under which a prediction is rejected.
 
 Texts that are null or hold no letter have language ``und``, score 0, and are
 rejected. Equal texts get equal results. Training rows without a text with
-letters or without a label are left out.
+letters or without a label are left out; of long texts, pieces from all over are
+taken. Where no row is left to learn from, texts with letters have language
+``und`` and score 0 as well, but aren't rejected.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ KNOWN_WORDS = 200_000
 # Bounds of the training sample: documents for each label, and characters of a document in it.
 DOCUMENTS_PER_LABEL = 300
 LONGEST_TRAINING_TEXT = 20_000
+PIECES_OF_LONG_TEXT = 20
 
 
 def words_of(text: str | None) -> list[str]:
@@ -144,10 +147,18 @@ def train(texts: list[str], labels: list[str], size: int = 10, epochs: int = 3,
     return model
 
 
+def bounded(text: Column) -> Column:
+    """Texts up to the longest for training as they are; of longer ones, pieces spread evenly from start to end."""
+    piece = LONGEST_TRAINING_TEXT // PIECES_OF_LONG_TEXT
+    step = (F.char_length(text) - piece) / (PIECES_OF_LONG_TEXT - 1)
+    pieces = [F.substring(text, F.floor(step * i).cast("int") + 1, F.lit(piece)) for i in range(PIECES_OF_LONG_TEXT)]
+    return F.when(F.char_length(text) <= LONGEST_TRAINING_TEXT, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def train_on(docs: DataFrame) -> LanguageModel:
     """A model from a sample of ``docs`` (doc_id, text, lang), up to the bounds above; only the sample reaches the driver."""
-    usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                         & (F.char_length("text") <= LONGEST_TRAINING_TEXT)).select("doc_id", "lang", "text")
+    usable = (docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang", bounded(F.col("text")).alias("text"))
+              .filter(F.col("text").rlike(r"\p{L}")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     sample = (usable.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= DOCUMENTS_PER_LABEL)
               .select("lang", "text", "place").toPandas().sort_values(["place", "lang"]))
@@ -165,8 +176,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
             labels, scores = model.predict(np.concatenate([np.zeros((0, len(model.labels))), *logits]))
             yield pd.DataFrame({"lang_pred": labels, "score": scores, "rejected": (labels == UNKNOWN) | (scores < model.threshold)})
 
-    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    return identified(text) if model.labels else nothing
+    unlearned = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                         (~F.coalesce(text.rlike(r"\p{L}"), F.lit(False))).alias("rejected"))
+    return identified(text) if model.labels else unlearned
 
 
 def held_out() -> Column:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from statlake.llm import components, fixity, language, lines, mixing, neighbours, simhash, winnowing
 
 DOCS = "doc_id long, text string, source string, cell string"
@@ -83,6 +84,23 @@ def test_language_model_learns_and_rejects():
     assert labels.tolist() == ["one", "two", "und", "und", "und"] and (scores[2:] == 0).all() and 0 < model.threshold <= 0.5
 
 
+def test_languages_are_learned_from_long_texts_only(spark):
+    rng = random.Random(0)
+    long = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(4_000))
+    rows = [(i, long(("abcde", "vwxyz")[i % 2]), ("one", "two")[i % 2]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train_on(docs).labels == ["one", "two"]
+    found = docs.select("lang", language.identify(F.col("text"), language.train_on(docs)).alias("found")).collect()
+    assert all(r.found.lang_pred == r.lang and not r.found.rejected for r in found)
+
+
+def test_documents_stay_where_no_language_can_be_learned(spark):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_winnowing_guarantee_and_ties(spark):
     rng = random.Random(1)
     text = [f"w{rng.randrange(40)}" for _ in range(200)]
