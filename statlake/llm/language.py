@@ -5,7 +5,10 @@ marked. Each run is hashed to one of ``BUCKETS`` embeddings; a text's are averag
 and go through a linear softmax. Both are trained together by stochastic
 gradient descent in NumPy, on a bounded sample of labelled documents, whole and in short
 passages. Documents put aside from that sample then set the temperature of the
-probabilities and the score under which a prediction is rejected.
+probabilities and when a prediction is rejected: if its probability is too low,
+or if the text's character runs are too rare in the predicted language for a text
+of its length. The latter finds languages that the model hasn't learned, as a
+softmax is often sure of them too.
 
 Texts that are null or hold no letter have language ``und``, score 0, and are
 rejected. Equal texts get equal results. Training rows without a text with
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,12 @@ KNOWN_WORDS = 200_000
 DOCUMENTS_PER_LABEL = 300
 LONGEST_TRAINING_TEXT = 20_000
 PIECES_OF_LONG_TEXT = 20
+# Texts of fewer than 4 ** 3 character runs, of up to 4 ** 4 and so on are held to limits of their own,
+# each set by at least so many passages.
+LENGTH_CLASSES = range(3, 7)
+PASSAGES_FOR_LIMIT = 50
+# No text is unusual whose character runs are on average less than e times as rare as in other texts of the language.
+LEAST_UNUSUAL = 1.0
 
 
 def words_of(text: str | None) -> list[str]:
@@ -66,17 +75,33 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
+def length_class(runs: np.ndarray) -> np.ndarray:
+    return np.digitize(runs, [4 ** n for n in LENGTH_CLASSES])
+
+
+def log_shares(texts: list[tuple[np.ndarray, int]], labels: int) -> np.ndarray:
+    """Logarithm of each bucket's share in each label's texts, less its mean over them: 0 for an average text."""
+    counts = np.full((labels, BUCKETS), 0.1)
+    for buckets, label in texts:
+        counts[label] += np.bincount(buckets, minlength=BUCKETS)
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return (np.log(shares) - (shares * np.log(shares)).sum(axis=1, keepdims=True)).T
+
+
 @dataclass
 class LanguageModel:
     labels: list[str]
     weights: np.ndarray  # what each bucket adds to each label: embeddings times output layer
+    usual: np.ndarray  # how common each bucket is in each label's texts
     temperature: float = 1.0
     threshold: float = 0.0
+    limits: np.ndarray = field(default_factory=lambda: np.full(len(LENGTH_CLASSES) + 1, -np.inf))
 
     def logits(self, texts: list[str | None], known: dict[str, int], table: list[np.ndarray]) -> np.ndarray:
         """Averaged over all subwords of each text; NaN where a text has no letter.
 
-        ``known`` and ``table`` keep the sums of words met before: sum by label, then count.
+        Each label's logit, then how usual the text is for each label, then the number of subwords.
+        ``known`` and ``table`` keep the sums of words met before: sums in that order, then count.
         """
         found = [words_of(t) for t in texts]
         if len(known) > KNOWN_WORDS:
@@ -84,26 +109,34 @@ class LanguageModel:
             table.clear()
         if new := list({w for words in found for w in words} - known.keys()):
             buckets, counts = subwords(new)
-            sums = np.add.reduceat(self.weights[buckets], np.cumsum(counts) - counts, axis=0)
+            both = np.concatenate([self.weights[buckets], self.usual[buckets]], axis=1)
+            sums = np.add.reduceat(both, np.cumsum(counts) - counts, axis=0)
             lettered = np.array([any(c.isalpha() for c in w) for w in new])[:, None]
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             table.append(np.concatenate([sums, counts[:, None]], axis=1) * lettered)
             table[:] = [np.concatenate(table)]
-        result = np.full((len(texts), len(self.labels)), np.nan)
+        result = np.full((len(texts), 2 * len(self.labels) + 1), np.nan)
         for i, words in enumerate(found):
             if words:
                 total = table[0][np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))].sum(axis=0)
                 if total[-1]:
-                    result[i] = total[:-1] / total[-1]
+                    result[i] = [*(total[:-1] / total[-1]), total[-1]]
         return result
 
     def predict(self, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Label and probability for each row of logits."""
         lettered = ~np.isnan(logits).any(axis=1)
-        chances = softmax(np.where(lettered[:, None], logits, 0) / self.temperature)
+        chances = softmax(np.where(lettered[:, None], logits[:, :len(self.labels)], 0) / self.temperature)
         labels = np.array(self.labels, dtype=object)[chances.argmax(axis=1)]
         return np.where(lettered, labels, UNKNOWN), np.where(lettered, chances.max(axis=1), 0.0)
 
+    def rejected(self, logits: np.ndarray) -> np.ndarray:
+        """Whether each row's prediction is too unsure, or its text too unusual for the predicted language."""
+        labels, scores = self.predict(logits)
+        n = len(self.labels)
+        usual = logits[np.arange(len(logits)), n + logits[:, :n].argmax(axis=1)]
+        return (labels == UNKNOWN) | (scores < self.threshold) | (usual < self.limits[length_class(logits[:, -1])])
+
 
 def passages(text: str, rng: np.random.Generator) -> list[list[str]]:
     """The words of a text, and of passages of it from two words on, as short texts are harder."""
@@ -113,11 +146,13 @@ def passages(text: str, rng: np.random.Generator) -> list[list[str]]:
 
 
 def train(texts: list[str], labels: list[str], size: int = 10, epochs: int = 3, rate: float = 0.5,
-          kept_share: float = 0.9999, seed: int = 0) -> LanguageModel:
-    """Fit a model; every fifth text sets temperature and threshold instead.
+          kept_share: float = 0.9999, usual_share: float = 0.99, seed: int = 0) -> LanguageModel:
+    """Fit a model; every fifth text sets temperature, threshold and limits instead.
 
     The threshold is the score that ``kept_share`` of those texts and their
     passages reach, one half at most: of documents like the labelled ones, few go.
+    A limit lies twice as far below the median of the passages of its length as
+    ``usual_share`` of them reach; where these are too few, the next shorter length's holds.
     """
     rng, names = np.random.default_rng(seed), sorted(set(labels))
     embeddings = rng.uniform(-1 / size, 1 / size, (BUCKETS, size))
@@ -136,7 +171,8 @@ def train(texts: list[str], labels: list[str], size: int = 10, epochs: int = 3,
         change = pace * (output @ error)
         output -= pace * np.outer(mean, error)
         np.subtract.at(embeddings, buckets, change / len(buckets) * min(len(buckets), 50))
-    model = LanguageModel(names, embeddings @ output)
+    whole = [group[0] for i, group in enumerate(examples) if i % 5 and group]
+    model = LanguageModel(names, embeddings @ output, log_shares(whole, len(names)))
     if aside:
         logits = np.stack([model.weights[b].mean(axis=0) for b, _ in aside])
         truth = np.array([label for _, label in aside])
@@ -144,6 +180,15 @@ def train(texts: list[str], labels: list[str], size: int = 10, epochs: int = 3,
         model.temperature = float(min(np.geomspace(0.05, 20, 60), key=loss))
         scores = softmax(logits / model.temperature).max(axis=1)
         model.threshold = float(min(0.5, np.quantile(scores, 1 - kept_share)))
+        more = [(subwords(p)[0], names.index(label)) for text, label in zip(texts[::5], labels[::5], strict=True)
+                for _ in range(4) for p in passages(text, rng)[1:]]
+        usual = np.array([model.usual[b, label].mean() for b, label in aside + more])
+        lengths = length_class(np.array([len(b) for b, _ in aside + more]))
+        for n in range(len(model.limits)):
+            if len(own := usual[lengths == n]) >= PASSAGES_FOR_LIMIT:
+                model.limits[n] = min(-LEAST_UNUSUAL, 2 * np.quantile(own, 1 - usual_share) - np.median(own))
+            elif n:
+                model.limits[n] = model.limits[n - 1]
     return model
 
 
@@ -173,8 +218,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
         known, table = {}, []
         for texts in batches:
             logits = [model.logits(group, known, table) for group in grouped(texts)]
-            labels, scores = model.predict(np.concatenate([np.zeros((0, len(model.labels))), *logits]))
-            yield pd.DataFrame({"lang_pred": labels, "score": scores, "rejected": (labels == UNKNOWN) | (scores < model.threshold)})
+            measured = np.concatenate([np.zeros((0, 2 * len(model.labels) + 1)), *logits])
+            labels, scores = model.predict(measured)
+            yield pd.DataFrame({"lang_pred": labels, "score": scores, "rejected": model.rejected(measured)})
 
     unlearned = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                          (~F.coalesce(text.rlike(r"\p{L}"), F.lit(False))).alias("rejected"))

@@ -84,6 +84,17 @@ def test_language_model_learns_and_rejects():
     assert labels.tolist() == ["one", "two", "und", "und", "und"] and (scores[2:] == 0).all() and 0 < model.threshold <= 0.5
 
 
+def test_texts_in_an_unlearned_language_are_rejected():
+    # Made-up words: three languages that share some letters, of which two are learned.
+    rng = random.Random(0)
+    text = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+    model = language.train([text(letters, 60) for letters in ("abcdefg", "tuvwxyz") * 100], ["one", "two"] * 100)
+    rejected = lambda texts: model.rejected(model.logits(texts, {}, [])).mean()
+    for n in (10, 60, 300):
+        assert rejected([text("efghijk", n) for _ in range(100)]) > 0.95
+        assert rejected([text("abcdefg", n) for _ in range(100)]) < 0.03
+
+
 def test_languages_are_learned_from_long_texts_only(spark):
     rng = random.Random(0)
     long = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(4_000))
