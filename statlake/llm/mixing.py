@@ -1,16 +1,13 @@
 """Mixing sources to target weights: an order of all documents in which every source keeps its share.
 
 The documents of a source are dealt into blocks of about ``block_chars``
-characters. Each source has a whole number of shares out of ``shares``; a frame
-of the mix takes that many blocks of each. Within a frame, block ``j`` of a
-source with ``c`` blocks among ``n`` may start at ``floor(j * n / c)`` and is due
-by ``ceil((j + 1) * n / c)``. Of the blocks that may start, the one due first
-takes the next slot. At every slot a source has had its target number of
-blocks to within less than one. A source that has run out leaves its slots to
-the others, so no document is dropped or repeated.
-
-Frames are alike until a source runs out, so slots are worked out once per kind
-of frame, of which there are at most twice as many as sources.
+characters, and each block of the mix takes one slot. The target is a flow in
+which all sources that have blocks left run at once, each at its exact weight
+among them. A block may take a slot from the one in which the flow begins it, and
+is due by the one in which the flow ends it. Of the blocks that may start, the one
+due first takes the next slot, which keeps all of them in time: at every slot, each
+source has had its target number of blocks to within less than one. A source that
+has run out leaves its slots to the others, so no document is dropped or repeated.
 
 Null is a source of its own; null and empty texts weigh one character. Rows that
 repeat are placed each on its own.
@@ -18,70 +15,65 @@ repeat are placed each on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.session import stored
 
 CELL_ROWS = 4_096
+# Part of a slot by which rounding may move a time of the flow.
+ROUNDING = 1e-6
 
 
-def share_of_sources(sizes: DataFrame, weights: dict[str | None, float] | None, exponent: float, shares: int) -> DataFrame:
-    """``sizes`` (source, chars) with each source's whole number of shares, at least one.
+def flow_times(weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Source, number, first slot and due slot of every block, source after source."""
+    # A source's block j flows while every source's blocks in proportion to its weight are between j and j + 1 of this one's.
+    ends = blocks / weights
+    by_end = np.argsort(ends, kind="stable")
+    finished = np.concatenate([[0], np.cumsum(blocks[by_end])])
+    running = np.concatenate([np.cumsum(weights[by_end][::-1])[::-1], [0]])
 
-    ``weights`` are relative; sources it leaves out weigh 1. Without it, a source
-    weighs its characters to the power of ``exponent``: under 1 raises small sources.
-    """
-    if weights is None:
-        weight = F.pow(F.col("chars"), F.lit(float(exponent)))
-    else:
-        weight = F.lit(1.0)
-        for source, value in weights.items():
-            weight = F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(value))).otherwise(weight)
-    weighed = sizes.withColumn("weight", weight)
-    total = weighed.agg(F.sum("weight").alias("total"))
-    return weighed.join(F.broadcast(total)).withColumn(  # one row
-        "share", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * shares)).cast("int")).drop("weight", "total")
-
-
-def slots_by_deadline(counts: Column) -> Column:
-    """Order of one frame's blocks, from an array of (source, count): an array of (source, block).
-
-    Slot by slot, the fold takes the source whose next block has been released and
-    is due first, ties to the earlier source in ``counts``.
-    """
-    total = F.aggregate(counts, F.lit(0), lambda n, c: n + c["count"])
+    def slots_at(level: np.ndarray) -> np.ndarray:
+        done = np.searchsorted(ends[by_end], level, side="left")
+        return finished[done] + level * running[done]
 
-    def next_slot(state: Column, slot: Column) -> Column:
-        def due(source: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            released = F.floor(done * total / source["count"]) <= slot
-            return F.when((done < source["count"]) & released, F.struct(
-                F.ceil((done + 1) * total / source["count"]).cast("int").alias("due"), i.alias("at")))
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    number = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return (source, number, np.floor(slots_at(number / weights[source]) + ROUNDING).astype(np.int64),
+            np.ceil(slots_at((number + 1) / weights[source]) - ROUNDING).astype(np.int64))
 
-        chosen = F.array_min(F.filter(F.transform(counts, due), lambda x: x.isNotNull()))["at"]
-        return F.struct(
-            F.transform(state["done"], lambda n, i: F.when(i == chosen, n + 1).otherwise(n)).alias("done"),
-            F.concat(state["order"], F.array(F.struct(chosen.alias("at"), F.get(state["done"], chosen).alias("block")))).alias("order"))
 
-    start = F.struct(F.transform(counts, lambda _: F.lit(0)).alias("done"),
-                     F.array().cast("array<struct<at:int,block:int>>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), total - 1), start, next_slot, lambda state: state["order"])
+def slots_by_deadline(weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source and number of the block in each slot; ties go to the earlier source."""
+    source, number, first, due = flow_times(weights, blocks)
+    coming, waiting, taken, at = np.argsort(first, kind="stable"), [], np.empty(len(source), dtype=np.int64), 0
+    for slot in range(len(source)):
+        while at < len(coming) and (first[coming[at]] <= slot or not waiting):
+            heapq.heappush(waiting, (due[coming[at]], coming[at]))
+            at += 1
+        taken[slot] = heapq.heappop(waiting)[1]
+    return source[taken], number[taken]
 
 
-def schedule(sources: DataFrame) -> DataFrame:
-    """Slots of all frames: (source, frame, block, slot), for ``sources`` (source, share, blocks).
+def schedule(sizes: DataFrame, weights: dict[str | None, float] | None, exponent: float) -> DataFrame:
+    """(origin, of_number, at): the slot of every block, for ``sizes`` (source, chars, blocks).
 
-    Rows grow with blocks, not with documents.
+    ``weights`` are relative; sources it leaves out weigh 1. Without it, a source
+    weighs its characters to the power of ``exponent``: under 1 raises small sources.
+    Worked out on the driver, with a row for each block, not for each document.
     """
-    frames = sources.select("source", "share", "blocks", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / F.col("share")).cast("int"))).alias("frame"))
-    one = F.struct("source", F.least("share", F.col("blocks") - F.col("frame") * F.col("share")).cast("int").alias("count"))
-    kinds = frames.groupBy("frame").agg(F.sort_array(F.collect_list(one)).alias("counts"))
-    orders = kinds.select("counts").distinct().withColumn("order", slots_by_deadline(F.col("counts")))
-    placed = kinds.join(orders, "counts").select("frame", "counts", F.posexplode("order").alias("slot", "taken"))
-    return placed.select(F.get("counts", F.col("taken.at"))["source"].alias("source"), "frame",
-                         F.col("taken.block").alias("block"), "slot")
+    sources = sizes.orderBy("source").collect()
+    weight = [r.chars ** exponent if weights is None else weights.get(r.source, 1) for r in sources]
+    # A source without weight comes after all others.
+    weight = np.maximum(np.array(weight, dtype=float), 1e-12 * max(weight, default=1) or 1)
+    source, number = slots_by_deadline(weight, np.array([r.blocks for r in sources], dtype=np.int64))
+    names = np.array([r.source for r in sources], dtype=object)
+    slots = pd.DataFrame({"origin": names[source], "of_number": number, "at": np.arange(len(source))})
+    return sizes.sparkSession.createDataFrame(slots, f"origin {dict(sizes.dtypes)['source']}, of_number long, at long")
 
 
 def blocks_of(docs: DataFrame, block_chars: int) -> DataFrame:
@@ -114,18 +106,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
                 shares: int = 200, block_chars: int = 1_000_000) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, source and more), each as ``document``, with their place in the mix.
 
-    Sorting by (frame, slot, cell, place) gives the mix; ``block`` counts a
-    source's blocks within the frame. A document belongs to the block in which it
-    begins; one longer than a block leaves the blocks that it fills empty.
+    Sorting by (frame, slot, cell, place) gives the mix; a frame is a run of
+    ``shares`` slots, and ``block`` counts a source's blocks. A document belongs to
+    the block in which it begins; one longer than a block leaves the blocks that it
+    fills empty.
     """
     blocks = blocks_of(docs, block_chars)
     sizes = blocks.groupBy("source").agg(F.sum("chars").alias("chars"), (F.max("number") + 1).alias("blocks"))
-    sources = stored(share_of_sources(sizes, weights, exponent, shares), "source-shares")
-    slots = stored(schedule(sources), "slots").withColumnsRenamed({"source": "origin", "frame": "of_frame", "block": "of_block"})
-    shared = sources.select(F.col("source").alias("named"), "share")
-    return (blocks.join(shared, F.col("source").eqNullSafe(F.col("named")))
-            .withColumns({"frame": F.floor(F.col("number") / F.col("share")).cast("int"),
-                          "block": (F.col("number") % F.col("share")).cast("int")})
-            .join(slots, F.col("source").eqNullSafe(F.col("origin")) & (F.col("frame") == F.col("of_frame"))
-                  & (F.col("block") == F.col("of_block")))
-            .drop("named", "share", "origin", "of_frame", "of_block", "number", "chars"))
+    slots = stored(schedule(sizes, weights, exponent), "slots")
+    return (blocks.join(slots, F.col("source").eqNullSafe(F.col("origin")) & (F.col("number") == F.col("of_number")))
+            .withColumns({"frame": F.floor(F.col("at") / shares).cast("int"), "slot": (F.col("at") % shares).cast("int"),
+                          "block": F.col("number").cast("int")})
+            .drop("origin", "of_number", "at", "number", "chars"))

@@ -26,6 +26,34 @@ def test_mix_stays_within_a_block_of_its_target(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def slots_of(spark, counts, weights):
+    """Source of each slot, where each source has so many blocks of one document."""
+    rows = [(i, "x" * 10, source, None) for source, n in counts.items() for i in range(n)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights, block_chars=10)
+    return [r.source for r in mixed.orderBy("frame", "slot").select("source").collect()]
+
+
+def test_mix_keeps_weights_until_a_source_runs_out_within_a_frame(spark):
+    found = slots_of(spark, {"a": 20, "b": 180}, {"a": 1, "b": 1})
+    assert all(abs(found[:n].count("a") - n / 2) < 1 for n in range(41)) and found[40:] == ["b"] * 160
+
+
+def test_mix_keeps_small_weights_exactly(spark):
+    found = slots_of(spark, {"a": 5, "b": 1500}, {"a": 0.002, "b": 0.998})
+    assert all(abs(found[:n].count("a") - 0.002 * n) < 1 for n in range(len(found) - 5))
+
+
+def test_mix_of_many_sources_stays_within_a_block():
+    rng = np.random.default_rng(0)
+    for _ in range(20):
+        weights, blocks = rng.random(30) ** 4 + 1e-6, rng.integers(1, 60, 30)
+        source, number = mixing.slots_by_deadline(weights, blocks)
+        _, _, first, due = mixing.flow_times(weights, blocks)
+        slot = np.empty(len(source), dtype=int)
+        slot[(np.cumsum(blocks) - blocks)[source] + number] = np.arange(len(source))
+        assert (first <= slot).all() and (slot < due).all()
+
+
 def plain_dedup(rows):
     seen, result = set(), {}
     for doc, text in sorted(rows):
