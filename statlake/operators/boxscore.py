@@ -58,19 +58,12 @@ def dedup_metrics(metrics: DataFrame) -> DataFrame:
 def distinct_box_metrics(box: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """``dedup_metrics`` of a box-score table's long rows.
 
-    Landed rows are shuffled as they are, repeats left out in each task, and
-    reshaped only where all landings of a player and day have met: a nineteenth
-    of the long rows crosses the network.
+    Repeated landings go before the rows are reshaped, which saves most of the
+    long rows that repeat. No two rows have to meet in one, however many landings
+    a player and day have.
     """
-    values = [(outcome_value("outcome") if m == "outcome" else F.col(m)).cast("double").alias(m) for m in metrics]
-    landings = (enrich_box_scores(box).select("slug", "date", F.struct(*values).alias("landing"))
-                .groupBy("slug", "date").agg(F.collect_set("landing").alias("landings")))
-
-    def observed(metric: str):
-        return F.transform(F.array_distinct(F.col("landings")[metric]),
-                           lambda v: F.struct(F.lit(metric).alias("metric_name"), v.alias("value")))
-
-    return landings.select("slug", "date", F.inline(F.flatten(F.array(*map(observed, metrics)))))
+    landings = enrich_box_scores(box).select("slug", "date", *metrics).distinct()
+    return dedup_metrics(unpivot_metrics(landings, metrics))
 
 
 def leaderboard_order() -> list:

@@ -76,6 +76,14 @@ def test_dedup_keeps_distinct_values(spark):
     assert ops.dedup_metrics(df).count() == 3
 
 
+def test_landings_of_one_key_never_meet_in_one_row(spark):
+    rows = [(None, None, "WIN", i % 50) for i in range(200)]
+    box = spark.createDataFrame(rows, "slug string, date date, outcome string, steals int")
+    metrics = ops.distinct_box_metrics(box, ["outcome", "steals"])
+    assert metrics.count() == 51
+    assert "collect_" not in metrics._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_leaderboard_ties_break_by_date_then_slug(spark):
     rows = [(f"p{i % 3}", D(2020, 1, 1 + i // 3), "points", 30.0) for i in range(12)]
     rows += [("p9", D(2020, 2, 1), "points", None), ("p0", D(2020, 1, 1), "points", 30.0)]
