@@ -14,7 +14,8 @@ that no task holds a frequent vector's whole bucket. The fewer the neighbours
 stand out from other vectors, the more buckets are visited.
 
 Vectors that are null, zero or of another length than most, or that hold null or
-non-finite values, take no part. Rows may repeat: each is a neighbour of its own.
+non-finite values, take no part. Rows equal in id and vector count once; different
+vectors of one id are neighbours of their own.
 """
 
 from __future__ import annotations
@@ -110,7 +111,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0
 
     All others, if there are at most ``k``.
     """
-    rows = checkpointed(usable(vectors))
+    # Without repeats, which would take the places of other neighbours in a block.
+    rows = checkpointed(usable(vectors).distinct())
     dimensions, cosine = sampled_cosine(rows)
     if not dimensions:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
@@ -151,13 +153,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0
              .withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(max(1, query_blocks)))))
     blocks = F.ceil(F.col("count") / ROWS_IN_BLOCK)
     sized = placed.join(queries.sparkSession.createDataFrame(sizes, "table int, bucket long, count long"), ["table", "bucket"])
-    held = (sized.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), blocks)).drop("count")
+    held = (sized.withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), blocks), "version": F.xxhash64("vector")}).drop("count")
             .withColumn("query_block", F.explode(F.expr(f"sequence(0L, {max(0, query_blocks - 1)}L)"))))
 
     def search(ask: pd.DataFrame, have: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []
         if len(ask) and len(have):
-            ids, given = have["id"].to_numpy(), np.stack(have["vector"])
+            ids, versions, given = have["id"].to_numpy(), have["version"].to_numpy(), np.stack(have["vector"])
             unit = units(given)
             for start in range(0, len(ask), 512):
                 part = ask.iloc[start:start + 512]
@@ -168,12 +170,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0
                 for i, query in enumerate(part["id"]):
                     close = np.flatnonzero((near[i] >= bar[i]) & (near[i] > -np.inf))
                     scores = cosines(np.broadcast_to(wanted[i], (len(close), dimensions)), given[close])
-                    found += [(query, ids[close[j]], scores[j]) for j in np.lexsort((ids[close], -scores))[:k]]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"])
+                    found += [(query, ids[close[j]], versions[close[j]], scores[j]) for j in np.lexsort((ids[close], -scores))[:k]]
+        return pd.DataFrame(found, columns=["query_id", "id", "version", "score"])
 
     keys = ["table", "bucket", "block", "query_block"]
     candidates = (asked.groupBy(*keys).cogroup(held.groupBy(*keys))
-                  .applyInPandas(search, f"query_id {id_type}, id {id_type}, score double"))
+                  .applyInPandas(search, f"query_id {id_type}, id {id_type}, version long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (candidates.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

@@ -179,3 +179,9 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert next(r.id for r in found if r.query_id == 3 and r["rank"] == 1) == 7
     assert neighbours.nearest(vectors.filter("id < 3"), F.col("id") == 0).count() == 2
     assert neighbours.nearest(vectors.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(i, [1.0, i / 1000, 0.0, 0.0]) for i in range(12)] + [(1, [1.0, 0.001, 0.0, 0.0])] * 8
+    found = neighbours.nearest(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") == 0)
+    assert [r.id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
