@@ -1,14 +1,15 @@
-"""Line dedup: remove passages of three or more lines that stand in an earlier place already.
+"""Line dedup: remove passages that stand in an earlier place already.
 
-Every three consecutive lines form a window, blank lines left aside. A window
-that occurs more than once keeps its first place, by ``doc_id`` and then by
-line; lines covered by any later occurrence go, with blank lines between them.
-Each removed line still stands at an earlier place. Single lines that many
-documents share, such as headings, stay where their neighbours differ.
+Texts are cut into lines, and long lines at sentence ends as well. Every three
+consecutive pieces form a window, blank ones left aside; so do one or two that
+are as long as a long line. A window that occurs more than once keeps its first
+place, by ``doc_id`` and then by piece; pieces covered by any later occurrence go,
+with blank ones between them. Each removed piece still stands at an earlier place.
+Short single lines that many documents share, such as headings, stay where their
+neighbours differ.
 
-Texts with fewer than three lines that aren't blank stay as they are, null and
-empty ones included. Rows equal in ``doc_id`` and text count as one document and
-come out alike. Lines are compared without surrounding spaces.
+Null and empty texts stay as they are. Rows equal in ``doc_id`` and text count as
+one document and come out alike. Pieces are compared without surrounding spaces.
 """
 
 from __future__ import annotations
@@ -18,23 +19,40 @@ from pyspark.sql import functions as F
 
 from statlake.session import checkpointed
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Characters of some forty words.
+LONG_LINE = 250
+SENTENCE_END = r"(?<=[.!?]\s|[。！？])"
 
 
-def windows_of(lines: str) -> Column:
-    """Windows over a column of (at, line) arrays: an array of (hash, check, start, end)."""
-    def window(first: Column, i: Column) -> Column:
-        parts = [F.get(lines, i + k)["line"] for k in range(WINDOW_LINES)]
-        return F.struct(F.xxhash64(*parts).alias("hash"), F.hash(*parts).alias("check"), first["at"].alias("start"),
-                        F.get(lines, i + WINDOW_LINES - 1)["at"].alias("end"))
+def pieces_of(text: Column) -> Column:
+    """An array of (line, piece): the lines of a text with their numbers, long ones cut after each sentence."""
+    def cut(line: Column, i: Column) -> Column:
+        parts = F.when(F.char_length(line) >= LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line))
+        return F.transform(parts, lambda part: F.struct(i.alias("line"), part.alias("piece")))
 
-    return F.filter(F.transform(lines, window), lambda w: w["end"].isNotNull())
+    return F.flatten(F.transform(F.split(text, "\n"), cut))
 
 
-def repeated_lines(texts: DataFrame) -> DataFrame:
-    """(id, version, gone): the line numbers to remove from each of ``texts`` (id, version, lines)."""
-    written = F.filter(F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))),
-                       lambda x: x["line"] != "")
+def windows_of(pieces: str) -> Column:
+    """Windows over a column of (at, piece) arrays: an array of (hash, check, start, end)."""
+    def window(n: int) -> Column:
+        def of(first: Column, i: Column) -> Column:
+            parts = [F.get(pieces, i + k)["piece"] for k in range(n)]
+            end = F.get(pieces, i + n - 1)["at"]
+            long = F.lit(True) if n == WINDOW_PIECES else F.char_length(F.concat(*parts)) >= LONG_LINE
+            return F.struct(F.xxhash64(*parts).alias("hash"), F.hash(*parts).alias("check"), first["at"].alias("start"),
+                            F.when(long, end).alias("end"))
+
+        return F.filter(F.transform(pieces, of), lambda w: w["end"].isNotNull())
+
+    return F.concat(*[window(n) for n in range(1, WINDOW_PIECES + 1)])
+
+
+def repeated_pieces(texts: DataFrame) -> DataFrame:
+    """(id, version, gone): the numbers of the pieces to remove from each of ``texts`` (id, version, pieces)."""
+    written = F.filter(F.transform("pieces", lambda x, i: F.struct(i.alias("at"), F.trim(x["piece"]).alias("piece"))),
+                       lambda x: x["piece"] != "")
     found = (texts.select("id", "version", written.alias("written"))
              .select("id", "version", F.explode(windows_of("written")).alias("window")).select("id", "version", "window.*"))
     place = F.struct("id", "version", "start")
@@ -47,13 +65,22 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text and more) as ``document``, with its ``text`` after removal, ``n_lines`` and ``n_removed``."""
+    """Each row of ``docs`` (doc_id, text and more) as ``document``, with its ``text`` after removal, ``n_lines`` and ``n_removed``.
+
+    ``n_removed`` counts lines of which nothing is left.
+    """
     texts = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
-                        F.split("text", "\n").alias("lines"))
-    gone = repeated_lines(texts.select("id", "version", "lines")).withColumnsRenamed({"id": "of_id", "version": "of_version"})
+                        pieces_of(F.col("text")).alias("pieces"))
+    gone = repeated_pieces(texts.select("id", "version", "pieces")).withColumnsRenamed({"id": "of_id", "version": "of_version"})
     joined = texts.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
-    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n"))
-    return joined.select("document", text.alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), F.col("gone"))
+    left = joined.select("document", "pieces", "gone", F.transform(stay, lambda i: F.get("pieces", i)).alias("left"))
+
+    def with_break(x: Column, i: Column) -> Column:
+        return F.when((i > 0) & (F.get("left", i - 1)["line"] != x["line"]), F.concat(F.lit("\n"), x["piece"])).otherwise(x["piece"])
+
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(F.transform("left", with_break), ""))
+    n_lines = F.coalesce(F.element_at("pieces", -1)["line"] + 1, F.lit(0))
+    n_left = F.size(F.array_distinct(F.col("left.line")))
+    return left.select("document", text.alias("text"), n_lines.alias("n_lines"),
+                       F.when(F.col("gone").isNull(), 0).otherwise(n_lines - n_left).alias("n_removed"))

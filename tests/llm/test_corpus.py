@@ -76,6 +76,18 @@ def test_line_dedup_equals_a_plain_scan(spark):
     assert lines.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_finds_passages_within_long_lines(spark):
+    sentence = lambda name: " ".join(f"{name}{i}" for i in range(20)) + "."
+    passage = " ".join(map(sentence, "abcd"))
+    whole = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, passage), (2, f"title\n{sentence('x')} {passage} {sentence('y')}\nend"), (3, whole), (4, whole), (5, f"up\n{whole}\ndown"),
+            (6, "short"), (7, "short")]
+    got = lines.dedup_lines(spark.createDataFrame([(*r, None, None) for r in rows], DOCS))
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.select("document.doc_id", "text", "n_lines", "n_removed").collect()} == {
+        1: (passage, 1, 0), 2: (f"title\n{sentence('x')} {sentence('y')}\nend", 3, 0), 3: (whole, 1, 0), 4: ("", 1, 1),
+        5: ("up\ndown", 3, 1), 6: ("short", 1, 0), 7: ("short", 1, 0)}
+
+
 def test_tree_links_what_all_pairs_link():
     rng = np.random.default_rng(1)
     for _ in range(20):
