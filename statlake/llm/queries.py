@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm import bpe, language, lines, mixing, neighbours, simhash, tokens
+from statlake.llm import bpe, decontamination, language, lines, mixing, neighbours, simhash, tokens
 from statlake.sources.tables import read_table
 
 
@@ -66,3 +66,12 @@ def run_near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
 def run_nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest of every fiftieth embedding."""
     return neighbours.nearest_embeddings(read_table(spark, base, "embeddings"))
+
+
+def run_benchmark_decontamination(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of which items."""
+    short_batches(spark)
+    found = decontamination.decontaminate(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select("document.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
