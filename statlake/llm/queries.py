@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm import bpe, decontamination, language, lines, mixing, neighbours, simhash, tokens
+from statlake.llm import bpe, decontamination, divergence, language, lines, mixing, neighbours, simhash, tokens
 from statlake.sources.tables import read_table
 
 
@@ -75,3 +75,9 @@ def run_benchmark_decontamination(spark: SparkSession, base: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     return found.select("document.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def run_source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms set each of them off."""
+    short_batches(spark)
+    return divergence.divergence(read_table(spark, base, "documents"))
