@@ -33,7 +33,7 @@ MIN_DOCS = 30
 SMOOTHING = 5
 BILLION = 1_000_000_000
 # Text whose terms a task sorts at once.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 6_000_000
 # Terms times sources of one language that a task compares at once.
 CELLS_IN_BLOCK = 200_000
 
@@ -46,8 +46,8 @@ def packed(data: np.ndarray, offsets: np.ndarray, which: np.ndarray, width: int)
     sizes = offsets[which + 1] - offsets[which]
     rows = np.zeros((len(which), width), dtype=np.uint8)
     inside = np.arange(width) < sizes[:, None]
-    places = np.arange(int(sizes.sum())) + np.repeat(offsets[which] - (np.cumsum(sizes) - sizes), sizes)
-    rows[inside] = data[places]
+    ends = np.cumsum(sizes)
+    rows[inside] = data[np.arange(ends[-1], dtype=np.int32) + np.repeat((offsets[which] - ends + sizes).astype(np.int32), sizes)]
     return rows
 
 
