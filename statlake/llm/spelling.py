@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 
 from statlake.session import stored
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+LETTERS = "[A-Za-zÀ-ÿ]"
 GROUPS = 16
 # Words in a part of the trie that are compared at once instead of going further down.
 LEAF_WORDS = 16
@@ -44,16 +43,27 @@ NODE_WORDS = 50_000
 COUNTED_WORDS = 300_000
 
 
+def lowered(text: str) -> str:
+    """``text`` with A-Z in lower case and all else as it is."""
+    return text.encode().lower().decode()
+
+
 class Words:
-    """Words of Latin letters with their bytes, lengths and letter counts by group."""
+    """Words of Latin letters with their bytes, lengths and letter counts by group, one row a group."""
 
     def __init__(self, words: list[str]):
         encoded = [w.encode("latin-1") for w in words]
         self.length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.start = np.cumsum(self.length) - self.length
         self.letters = np.frombuffer(b"".join(encoded), np.uint8)
-        cell = np.repeat(np.arange(len(words)) * GROUPS, self.length) + (self.letters - ord("a")) % GROUPS
-        self.counts = np.bincount(cell, minlength=len(words) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+        cell = (self.letters - ord("a")) % GROUPS * np.int64(len(words)) + np.repeat(np.arange(len(words)), self.length)
+        counts = np.bincount(cell, minlength=len(words) * GROUPS).reshape(GROUPS, -1)
+        self.counts = np.minimum(counts, 127).astype(np.int8)  # beyond that, only the comparison of letters tells words apart
+        # Three letters at each end, of which one end stays where another letter changes.
+        self.ends = [np.where(self.length > 6, self._three(at), 0) for at in (self.start, self.start + self.length - 3)]
+
+    def _three(self, at: np.ndarray) -> np.ndarray:
+        return sum(self.letters.take(at + k, mode="clip").astype(np.int32) << 8 * k for k in range(3)) if len(at) else at
 
 
 def common_ends(a: Words, i: np.ndarray, b: Words, j: np.ndarray, width: int) -> np.ndarray:
@@ -80,51 +90,60 @@ def one_apart(a: Words, i: np.ndarray, b: Words, j: np.ndarray) -> np.ndarray:
     return result
 
 
-def near_pairs(asked: Words, known: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of an ``asked`` and a ``known`` word that are one letter apart."""
-    order = np.lexsort(known.counts.T[::-1])
-    levels = known.counts[order]
+def candidates(asked: Words, known: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an ``asked`` and a ``known`` word whose letter counts are within the budget, leaf by leaf."""
+    order = np.lexsort(known.counts[::-1])
+    levels = known.counts[:, order]
+    everyone, unspent = np.arange(len(asked.length)), np.zeros(len(asked.length), bool)
     # Depth first: words from ``start`` to ``end`` share the counts above ``level``.
-    waiting = [(0, len(order), 0, np.arange(len(asked.length)), np.zeros(len(asked.length), bool), np.zeros(len(asked.length), bool))]
-    held, size = [], 0
+    waiting = [(0, len(order), 0, everyone, unspent, unspent)]
     while waiting:
         start, end, level, who, surplus, deficit = waiting.pop()
-        if end - start > LEAF_WORDS and level < GROUPS:
-            values = levels[start:end, level]
-            cuts = np.flatnonzero(np.diff(values)) + 1
-            own = asked.counts[who, level]
-            for first, last in zip([0, *cuts], [*cuts, len(values)]):
-                more, less = own + 1 == values[first], own - 1 == values[first]
-                stay = (own == values[first]) | (more & ~surplus) | (less & ~deficit)
-                if stay.any():
-                    waiting.append((start + first, start + last, level + 1, who[stay], (surplus | more)[stay], (deficit | less)[stay]))
+        if end - start <= LEAF_WORDS or level == GROUPS:
+            apart = np.abs(levels[level:, None, start:end] - asked.counts[level:, who, None]).sum(axis=0, dtype=np.int16)
+            i, j = np.nonzero(apart + (surplus.astype(np.int8) + deficit)[:, None] <= 2)
+            yield who[i], order[start + j]
             continue
-        apart = levels[start:end][None, :, level:] - asked.counts[who][:, None, level:]
-        spent = np.maximum(apart, 0).sum(axis=2) + surplus[:, None], np.maximum(-apart, 0).sum(axis=2) + deficit[:, None]
-        i, j = np.nonzero((spent[0] <= 1) & (spent[1] <= 1))
-        held.append((who[i], order[start + j]))
-        size += len(i)
-        if size > CELLS // 16 or not waiting:
-            i, j = (np.concatenate(parts) for parts in zip(*held))
-            near = one_apart(asked, i, known, j)
-            yield i[near], j[near]
+        values, own = levels[level, start:end], asked.counts[level, who]
+        cuts = np.flatnonzero(np.diff(values)) + 1
+        for first, last in zip([0, *cuts], [*cuts, len(values)]):
+            count = int(values[first])
+            more, less = own == count - 1, own == count + 1
+            stay = (own == count) | (more & ~surplus) | (less & ~deficit)
+            if stay.any():
+                waiting.append((start + first, start + last, level + 1, who[stay], (surplus | more)[stay], (deficit | less)[stay]))
+
+
+def near_pairs(asked: Words, known: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an ``asked`` and a ``known`` word that are one letter apart."""
+    def verified(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        i, j = (np.concatenate(parts) for parts in zip(*pairs))
+        near = one_apart(asked, i, known, j)
+        return i[near], j[near]
+
+    held, size = [], 0
+    for i, j in candidates(asked, known):
+        alike = (np.abs(asked.length[i] - known.length[j]) <= 1) & (
+            (asked.ends[0][i] == known.ends[0][j]) | (asked.ends[1][i] == known.ends[1][j]) | (np.minimum(asked.length[i], known.length[j]) <= 6))
+        held.append((i[alike], j[alike]))
+        size += len(held[-1][0])
+        if size > CELLS // 16:
+            yield verified(held)
             held, size = [], 0
     if held:
-        i, j = (np.concatenate(parts) for parts in zip(*held))
-        near = one_apart(asked, i, known, j)
-        yield i[near], j[near]
+        yield verified(held)
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word, added up over many texts."""
-    counts: Counter[str] = Counter()
+def count_words(batches: Iterator[pa.RecordBatch], min_letters: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word of at least ``min_letters``, added up over many texts."""
+    long_words, counts = re.compile(f"{LETTERS}{{{min_letters},}}"), Counter()
 
     def handed_on() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
     for batch in batches:
         for text in batch.column("text").drop_null().to_pylist():
-            counts.update(LETTERS.findall(text.lower() if text.isascii() else text.translate(LOWER)))
+            counts.update(long_words.findall(lowered(text)))
             if len(counts) > COUNTED_WORDS:
                 yield handed_on()
                 counts.clear()
@@ -202,8 +221,8 @@ def spelling_variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5,
     word's ``form`` if it occurs at least ``ratio`` times as often, and ``root`` is
     where following forms ends.
     """
-    counts = docs.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stored(counts.filter((F.char_length("word") >= min_letters) & (F.col("n") >= min_count)), "spelling-words")
+    counts = docs.select("text").mapInArrow(partial(count_words, min_letters=min_letters), "word string, n long")
+    words = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "spelling-words")
     is_form = F.col("form_n") >= ratio * F.col("n")
     found = words.join(near_words(words), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
