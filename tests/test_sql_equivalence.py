@@ -16,10 +16,16 @@ import pytest
 from statlake.plans import box_scores as bx
 from statlake.plans import catalog as ct
 from statlake.plans import cohorts as ch
+from statlake.plans import members as mb
 from statlake.plans import metric_store as ms
 from statlake.plans import outcomes as oc
+from statlake.plans import standings as st
 
 CASES = {
+    "box_score_versions": (st.run_box_score_versions, st.SCORE_VERSIONS_SQL),
+    "team_streaks": (st.run_team_streaks, st.TEAM_STREAKS_SQL),
+    "member_survival": (mb.run_member_survival, mb.MEMBER_SURVIVAL_SQL),
+    "member_headcounts": (mb.run_member_headcounts, mb.MEMBER_HEADCOUNTS_SQL),
     "enrich_box_scores": (bx.run_enrich_box_scores, bx.ENRICHED_BOX_SCORES_SQL),
     "encode_outcome": (bx.run_encode_outcome, bx.OUTCOME_VALUES_SQL),
     "unpivot_metrics": (bx.run_unpivot_metrics, bx.LONG_METRICS_SQL),
