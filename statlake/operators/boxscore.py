@@ -156,6 +156,19 @@ def stored_by_day(metrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observations"))
 
 
+def stored_by_year(rows: DataFrame) -> DataFrame:
+    """Per year of the game date: stored rows, distinct observations, the sum of values, and the files that hold them.
+
+    ``rows`` has long metric rows and the ``file`` of each.
+    """
+    year = F.year("date").alias("year")
+    distinct = rows.groupBy("slug", "date", "metric_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+    totals = distinct.groupBy(year).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("observations"),
+                                        F.sum(F.col("value") * F.col("copies")).alias("value_sum"))
+    files = rows.select(year, "file").distinct().groupBy(F.col("year").alias("of_year")).agg(F.count(F.lit(1)).alias("files"))
+    return totals.join(files, F.col("year").eqNullSafe(F.col("of_year"))).drop("of_year")
+
+
 def validation_reason(box: DataFrame) -> DataFrame:
     """Add ``reason``: the first box-score rule the row breaks, NULL for a clean row.
 

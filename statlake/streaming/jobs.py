@@ -66,7 +66,7 @@ def _disk_backed_state(spark: SparkSession) -> None:
 
 def metric_store_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         max_files: int | None = None) -> StreamingQuery:
-    """Landed box-score files to long metric rows in a store that batch loads may share.
+    """Landed box-score files to long metric rows in the store that batch jobs load too.
 
     Stateless: every landed file is loaded whatever its game date, so late files
     for old days are never missed.
@@ -75,7 +75,7 @@ def metric_store_stream(spark: SparkSession, landing: str, store: str, checkpoin
     rows = box_scores_to_metrics(_files(spark, landing, BOX_SCORE_SCHEMA, max_files))
 
     def load(batch: DataFrame, epoch: int) -> None:
-        replace_days(batch, load_folder(store, _load_name(checkpoint, epoch)))
+        replace_days(batch, store, _load_name(checkpoint, epoch))
 
     return (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

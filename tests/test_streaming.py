@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from statlake.operators.boxscore import box_scores_to_metrics, last_loaded_date, stored_by_day
-from statlake.sources.metric_store import load_folder, read_metric_store, replace_days
+from statlake.plans import metric_store as ms
+from statlake.sources import metric_store as store_files
+from statlake.sources.metric_store import merge_loads, read_metric_store, replace_days, stored_rows
 from statlake.sources.tables import (
     BOX_SCORE_SCHEMA, COUNTERS, DAILY_ACTIVITY_SCHEMA, FEED_EVENT_SCHEMA, SYMPTOM_REPORT_SCHEMA)
 from statlake.streaming import jobs
@@ -78,7 +80,7 @@ def test_metric_stream_shares_a_store_with_batch_loads(spark, scratch):
                 f"box_scores/{day}.csv", TS(2024, 3, 1))
 
     first = [row("a", D(2024, 2, 1))]
-    replace_days(box_scores_to_metrics(spark.createDataFrame(first, BOX_SCORE_SCHEMA)), load_folder(store, "batch"))
+    replace_days(box_scores_to_metrics(spark.createDataFrame(first, BOX_SCORE_SCHEMA)), store)
     land(spark, [row("c", D(2024, 2, 1))], BOX_SCORE_SCHEMA, landing)
     jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
     # A late file for an old day, with a row that the store holds already.
@@ -102,3 +104,48 @@ def test_a_repeated_micro_batch_is_stored_once(spark, scratch):
         (Path(ckpt) / "commits" / name).unlink(missing_ok=True)
     jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
     assert read_metric_store(spark, store).count() == 19
+
+
+def test_batch_loads_streams_and_merges_take_turns(spark, scratch, monkeypatch):
+    """One store through a catch-up load, a stream, merges, a replayed day, and a merge that dies."""
+    landed, landing, store, ckpt = (f"{scratch}/{name}" for name in ("landed", "in", "store", "ckpt"))
+
+    def row(slug, day, landed_at=TS(2024, 3, 1)):
+        return (slug, day, "Team.A", "Location.HOME", "Team.B", "Outcome.WIN", *[1] * len(COUNTERS), "box_scores/x.csv", landed_at)
+
+    def held():
+        rows = read_metric_store(spark, store).where(F.col("metric_name") == "points").collect()
+        return sorted((r.slug, r.date.day) for r in rows)
+
+    days = [D(2024, 1, d) for d in range(1, 8)]
+    land(spark, [row("a", days[0]), row("b", days[1])], BOX_SCORE_SCHEMA, landed)
+    ms.incremental_update(spark, landed, store, days[3])
+    land(spark, [row("s", days[3]), row("late", days[0])], BOX_SCORE_SCHEMA, landing)
+    jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    land(spark, [row("no", days[3]), row("c", days[4])], BOX_SCORE_SCHEMA, landed)
+    ms.incremental_update(spark, landed, store, days[6])  # the stream has brought the fourth day already
+    everything = [("a", 1), ("b", 2), ("c", 5), ("late", 1), ("s", 4)]
+    assert held() == everything
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store_files, "MERGE_SCHEMA", "number int, folder string, loads array<int>")  # the last write fails
+        try:
+            merge_loads(spark, store)
+        except Exception:
+            pass
+    assert held() == everything and store_files.newest_merge(spark, store) is None
+    merge_loads(spark, store)
+    files = {r.file for r in stored_rows(spark, store).select("file").collect()}
+    assert held() == everything and len(files) == 1
+    merge_loads(spark, store)  # nothing new
+    assert {r.file for r in stored_rows(spark, store).select("file").collect()} == files
+
+    land(spark, [row("d", days[0]), row("e", days[5])], BOX_SCORE_SCHEMA, landed)
+    ms.ingest_day(spark, landed, store, days[0])  # replaces what batch jobs had for the day, not what the stream had
+    land(spark, [row("t", days[0])], BOX_SCORE_SCHEMA, landing)
+    jobs.run_available(jobs.metric_store_stream(spark, landing, store, ckpt))
+    ms.incremental_update(spark, landed, store, days[6])
+    everything = sorted([*everything, ("d", 1), ("e", 6), ("t", 1)])
+    assert held() == everything and store_files.newest_stored_date(spark, store) == days[5]
+    merge_loads(spark, store, rows_per_file=40)
+    assert held() == everything
