@@ -1,86 +1,67 @@
 """Line dedup: remove passages that stand in an earlier place already.
 
-Texts are cut into lines, and long lines at sentence ends as well. Every three
-consecutive pieces form a window, blank ones left aside; so do one or two that
-are as long as a long line. A window that occurs more than once keeps its first
-place, by ``doc_id`` and then by piece; pieces covered by any later occurrence go,
+Texts are cut after every line end and every sentence. Every three consecutive
+pieces form a window, blank ones left aside; a text with fewer has one window as a
+whole. Of a window that occurs more than once, the place with the smallest
+``doc_id``, and there the first, stays; pieces covered by any other occurrence go,
 with blank ones between them. Each removed piece still stands at an earlier place.
-Short single lines that many documents share, such as headings, stay where their
+Short pieces that many documents share, such as headings, stay where their
 neighbours differ.
 
 Null and empty texts stay as they are. Rows equal in ``doc_id`` and text count as
-one document and come out alike. Pieces are compared without surrounding spaces.
+one document and come out alike. Pieces are compared without the white space around
+them. A text that loses pieces also loses white space at its end, and NUL characters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlake.session import checkpointed
+from statlake.session import stored
 
 WINDOW_PIECES = 3
-# Characters of some forty words.
-LONG_LINE = 250
-SENTENCE_END = r"(?<=[.!?]\s|[。！？])"
+PIECE_END = r"[.!?][ \t]|[\n。！？]"
+SPACES = " \t\r\n"
 
 
 def pieces_of(text: Column) -> Column:
-    """An array of (line, piece): the lines of a text with their numbers, long ones cut after each sentence."""
-    def cut(line: Column, i: Column) -> Column:
-        parts = F.when(F.char_length(line) >= LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line))
-        return F.transform(parts, lambda part: F.struct(i.alias("line"), part.alias("piece")))
+    """A text cut after each line and sentence; put together again, the pieces are the text."""
+    return F.split(F.regexp_replace(text, f"({PIECE_END})", "$1\0"), "\0")
 
-    return F.flatten(F.transform(F.split(text, "\n"), cut))
 
+def windows_of(written: str) -> Column:
+    """An array of (hash, check, start, end) over a column of (at, piece) arrays."""
+    def window(first: Column, i: Column) -> Column:
+        parts = [F.get(written, i + k)["piece"] for k in range(WINDOW_PIECES)]
+        last = F.get(written, F.least(i + WINDOW_PIECES, F.size(written)) - 1)
+        return F.struct(F.xxhash64(*parts).alias("hash"), F.hash(*parts).alias("check"), first["at"].alias("start"), last["at"].alias("end"))
 
-def windows_of(pieces: str) -> Column:
-    """Windows over a column of (at, piece) arrays: an array of (hash, check, start, end)."""
-    def window(n: int) -> Column:
-        def of(first: Column, i: Column) -> Column:
-            parts = [F.get(pieces, i + k)["piece"] for k in range(n)]
-            end = F.get(pieces, i + n - 1)["at"]
-            long = F.lit(True) if n == WINDOW_PIECES else F.char_length(F.concat(*parts)) >= LONG_LINE
-            return F.struct(F.xxhash64(*parts).alias("hash"), F.hash(*parts).alias("check"), first["at"].alias("start"),
-                            F.when(long, end).alias("end"))
+    n_windows = F.greatest(F.size(written) - WINDOW_PIECES + 1, F.lit(1))
+    return F.transform(F.slice(written, 1, n_windows), window)
 
-        return F.filter(F.transform(pieces, of), lambda w: w["end"].isNotNull())
 
-    return F.concat(*[window(n) for n in range(1, WINDOW_PIECES + 1)])
-
-
-def repeated_pieces(texts: DataFrame) -> DataFrame:
-    """(id, version, gone): the numbers of the pieces to remove from each of ``texts`` (id, version, pieces)."""
-    written = F.filter(F.transform("pieces", lambda x, i: F.struct(i.alias("at"), F.trim(x["piece"]).alias("piece"))),
-                       lambda x: x["piece"] != "")
-    found = (texts.select("id", "version", written.alias("written"))
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """(of_id, of_version, gone): the numbers of the pieces to remove from each text of ``docs`` that has any."""
+    pieces = F.transform(pieces_of(F.col("text")), lambda piece, i: F.struct(i.alias("at"), F.trim(piece, F.lit(SPACES)).alias("piece")))
+    found = (docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.filter(pieces, lambda x: x["piece"] != "").alias("written"))
              .select("id", "version", F.explode(windows_of("written")).alias("window")).select("id", "version", "window.*"))
-    place = F.struct("id", "version", "start")
-    # Written once: the join below then reads both sides anew, so that Spark can split a frequent window.
-    first = checkpointed(found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                         .filter(~F.col("first").eqNullSafe(F.col("last"))).drop("last"))
-    later = found.join(first, ["hash", "check"]).filter(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("id", "version").agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("gone"))
+    repeated = found.groupBy("hash", "check").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("places")).filter("places > 1").drop("places")
+    # Written once: the join then reads both sides anew, so that Spark can broadcast the smaller or split a frequent window.
+    places = found.join(stored(repeated, "repeated-windows"), ["hash", "check"]).repartition("id")
+    within = Window.partitionBy("id", "hash", "check").orderBy("version", "start")
+    later = places.withColumn("nth", F.dense_rank().over(within)).filter((F.col("nth") > 1) | ~F.col("id").eqNullSafe(F.col("first_id")))
+    covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end"))))
+    return later.groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version")).agg(covered.alias("gone"))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text and more) as ``document``, with its ``text`` after removal, ``n_lines`` and ``n_removed``.
-
-    ``n_removed`` counts lines of which nothing is left.
-    """
-    texts = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
-                        pieces_of(F.col("text")).alias("pieces"))
-    gone = repeated_pieces(texts.select("id", "version", "pieces")).withColumnsRenamed({"id": "of_id", "version": "of_version"})
+    """Each row of ``docs`` (doc_id, text and more) as ``document``, with its ``text`` after removal and the number of pieces that went (``n_removed``)."""
+    gone = stored(repeated_pieces(docs), "repeated-pieces")
+    texts = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     joined = texts.join(gone, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
+    cut = joined.select("document", "gone", F.when(F.col("gone").isNotNull(), pieces_of(F.col("document.text"))).alias("pieces"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), F.col("gone"))
-    left = joined.select("document", "pieces", "gone", F.transform(stay, lambda i: F.get("pieces", i)).alias("left"))
-
-    def with_break(x: Column, i: Column) -> Column:
-        return F.when((i > 0) & (F.get("left", i - 1)["line"] != x["line"]), F.concat(F.lit("\n"), x["piece"])).otherwise(x["piece"])
-
-    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(F.transform("left", with_break), ""))
-    n_lines = F.coalesce(F.element_at("pieces", -1)["line"] + 1, F.lit(0))
-    n_left = F.size(F.array_distinct(F.col("left.line")))
-    return left.select("document", text.alias("text"), n_lines.alias("n_lines"),
-                       F.when(F.col("gone").isNull(), 0).otherwise(n_lines - n_left).alias("n_removed"))
+    left = F.rtrim(F.array_join(F.transform(stay, lambda i: F.get("pieces", i)), ""), F.lit(SPACES))
+    return cut.select("document", F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(left).alias("text"),
+                      F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))

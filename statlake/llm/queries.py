@@ -48,7 +48,7 @@ def run_source_mixing(spark: SparkSession, base: str) -> DataFrame:
 
 def run_line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text without passages of lines that an earlier place holds."""
-    return lines.dedup_lines(read_table(spark, base, "documents")).select("document.doc_id", "text", "n_lines", "n_removed")
+    return lines.dedup_lines(read_table(spark, base, "documents")).select("document.doc_id", "text", "n_removed")
 
 
 def run_language_id(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -55,37 +56,51 @@ def test_mix_of_many_sources_stays_within_a_block():
 
 
 def plain_dedup(rows):
+    """Texts after removal, and how many pieces went, by a scan of all windows in order."""
     seen, result = set(), {}
     for doc, text in sorted(rows):
-        written = [(i, x.strip(" ")) for i, x in enumerate(text.split("\n")) if x.strip(" ")]
+        pieces = re.sub(r"([.!?][ \t]|\n)", "\\1\0", text).split("\0")
+        written = [(i, piece.strip()) for i, piece in enumerate(pieces) if piece.strip()]
         gone = set()
-        for k in range(len(written) - 2):
-            window = tuple(x for _, x in written[k:k + 3])
-            gone |= set(range(written[k][0], written[k + 2][0] + 1)) if window in seen else set()
-            seen.add(window)
-        result[doc] = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+        for k in range(max(len(written) - 2, 1)) if written else []:
+            window = written[k:k + 3]
+            if tuple(piece for _, piece in window) in seen:
+                gone |= set(range(window[0][0], window[-1][0] + 1))
+            seen.add(tuple(piece for _, piece in window))
+        left = "".join(piece for i, piece in enumerate(pieces) if i not in gone)
+        result[doc] = (left.rstrip() if gone else text, len(gone))
     return result
 
 
+def removed(docs):
+    return {r.doc_id: (r.text, r.n_removed) for r in lines.dedup_lines(docs).select("document.doc_id", "text", "n_removed").collect()}
+
+
 def test_line_dedup_equals_a_plain_scan(spark):
     rng = random.Random(3)
-    rows = [(i, "\n".join(rng.choice(["a", "b", " c", "", "d"]) for _ in range(rng.randrange(12)))) for i in range(60)]
+    pieces = ["a\n", "b. ", " c\n", "\n", "d! ", "e.g. ", "f\t"]
+    rows = [(i, "".join(rng.choice(pieces) for _ in range(rng.randrange(12)))) for i in range(80)]
+    rows += [(i, text) for i, text in [(90, "x" * 100_000), (91, "x" * 100_000), (92, "short"), (93, "short"), (94, "short. and more")]]
     docs = spark.createDataFrame([(*r, None, "own") for r in rows] + [(99, None, None, None)], DOCS)
-    got = {r.doc_id: r.text for r in lines.dedup_lines(docs).select("document.doc_id", "text").collect()}
-    assert got == plain_dedup(rows) | {99: None}
-    assert lines.dedup_lines(docs.limit(0)).count() == 0
+    assert removed(docs) == plain_dedup(rows) | {99: (None, 0)}
+    assert removed(docs.limit(0)) == {}
+
+
+def test_line_dedup_treats_equal_rows_alike(spark):
+    rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (1, "other. text. here. a"), (1, "new\na\nb\nc"), (2, "a\nb\nc\nd")]
+    got = lines.dedup_lines(spark.createDataFrame([(*r, None, None) for r in rows], DOCS)).collect()
+    texts = sorted((r.document.doc_id, r.text) for r in got)
+    assert len(got) == 5 and texts[-1] == (2, "d") and texts.count((1, "other. text. here. a")) == 1
+    # Of the texts with one id, either both equal ones keep the passage or the longer one does.
+    assert texts.count((1, "a\nb\nc")) + texts.count((1, "new")) == 3 or texts.count((1, "")) + texts.count((1, "new\na\nb\nc")) == 3
 
 
-def test_line_dedup_finds_passages_within_long_lines(spark):
+def test_line_dedup_finds_passages_within_lines(spark):
     sentence = lambda name: " ".join(f"{name}{i}" for i in range(20)) + "."
     passage = " ".join(map(sentence, "abcd"))
-    whole = " ".join(f"w{i}" for i in range(80))
-    rows = [(1, passage), (2, f"title\n{sentence('x')} {passage} {sentence('y')}\nend"), (3, whole), (4, whole), (5, f"up\n{whole}\ndown"),
-            (6, "short"), (7, "short")]
-    got = lines.dedup_lines(spark.createDataFrame([(*r, None, None) for r in rows], DOCS))
-    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got.select("document.doc_id", "text", "n_lines", "n_removed").collect()} == {
-        1: (passage, 1, 0), 2: (f"title\n{sentence('x')} {sentence('y')}\nend", 3, 0), 3: (whole, 1, 0), 4: ("", 1, 1),
-        5: ("up\ndown", 3, 1), 6: ("short", 1, 0), 7: ("short", 1, 0)}
+    rows = [(1, passage), (2, f"title\n{sentence('x')} {passage} {sentence('y')}\nend"), (3, sentence("z")), (4, sentence("z"))]
+    assert removed(spark.createDataFrame([(*r, None, None) for r in rows], DOCS)) == {
+        1: (passage, 0), 2: (f"title\n{sentence('x')} {sentence('y')}\nend", 4), 3: (sentence("z"), 0), 4: ("", 1)}
 
 
 def test_tree_links_what_all_pairs_link():
