@@ -15,19 +15,21 @@ them. A text that loses pieces also loses white space at its end, and NUL charac
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.session import stored
 
 WINDOW_PIECES = 3
-PIECE_END = r"[.!?][ \t]|[\n。！？]"
+PIECE_ENDS = [". ", "! ", "? ", "\n", "。", "！", "？"]
 SPACES = " \t\r\n"
 
 
 def pieces_of(text: Column) -> Column:
     """A text cut after each line and sentence; put together again, the pieces are the text."""
-    return F.split(F.regexp_replace(text, f"({PIECE_END})", "$1\0"), "\0")
+    return F.split(reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + "\0")), PIECE_ENDS, text), "\0")
 
 
 def windows_of(written: str) -> Column:
@@ -44,10 +46,10 @@ def windows_of(written: str) -> Column:
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """(of_id, of_version, gone): the numbers of the pieces to remove from each text of ``docs`` that has any."""
     pieces = F.transform(pieces_of(F.col("text")), lambda piece, i: F.struct(i.alias("at"), F.trim(piece, F.lit(SPACES)).alias("piece")))
-    found = (docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.filter(pieces, lambda x: x["piece"] != "").alias("written"))
-             .select("id", "version", F.explode(windows_of("written")).alias("window")).select("id", "version", "window.*"))
+    found = stored(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.filter(pieces, lambda x: x["piece"] != "").alias("written"))
+                   .select("id", "version", F.explode(windows_of("written")).alias("window")).select("id", "version", "window.*"), "text-windows")
     repeated = found.groupBy("hash", "check").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("places")).filter("places > 1").drop("places")
-    # Written once: the join then reads both sides anew, so that Spark can broadcast the smaller or split a frequent window.
+    # Both sides of the join are read from files, so that Spark can broadcast the smaller or split a frequent window.
     places = found.join(stored(repeated, "repeated-windows"), ["hash", "check"]).repartition("id")
     within = Window.partitionBy("id", "hash", "check").orderBy("version", "start")
     later = places.withColumn("nth", F.dense_rank().over(within)).filter((F.col("nth") > 1) | ~F.col("id").eqNullSafe(F.col("first_id")))

@@ -59,7 +59,7 @@ def plain_dedup(rows):
     """Texts after removal, and how many pieces went, by a scan of all windows in order."""
     seen, result = set(), {}
     for doc, text in sorted(rows):
-        pieces = re.sub(r"([.!?][ \t]|\n)", "\\1\0", text).split("\0")
+        pieces = re.sub(r"([.!?] |\n)", "\\1\0", text).split("\0")
         written = [(i, piece.strip()) for i, piece in enumerate(pieces) if piece.strip()]
         gone = set()
         for k in range(max(len(written) - 2, 1)) if written else []:
