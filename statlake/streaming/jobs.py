@@ -26,6 +26,10 @@ from statlake.sources.tables import (
 LATEST_SYMPTOM_SCHEMA = T.StructType([SYMPTOM_REPORT_SCHEMA[c] for c in (
     "user_id", "symptom_name", "report_start_date", "report_id", "symptom_severity_label")])
 WEEK_COUNT_SCHEMA = "week date, users long"
+SYMPTOM_WEEK_SCHEMA = "week date, until timestamp, reports long, severe long"
+# Days from a week's Monday until it closes, and by how many files may come out of order.
+OPEN_DAYS = 35
+DISORDER_DAYS = 7
 ACTIVE_DAY_SCHEMA = "site_user_id long, day date"
 
 
@@ -152,6 +156,67 @@ def feed_active_day_stream(spark: SparkSession, landing: str, tag: str, table: s
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _week_of_report(reports: DataFrame) -> DataFrame:
+    """``reports`` with their ``week``, when it ``closes``, and whether they came ``on_time``."""
+    week = F.date_trunc("week", "report_start_date")
+    closes = week + F.make_dt_interval(F.lit(OPEN_DAYS))
+    on_time = F.coalesce(F.col("created_at") < closes, F.lit(False))
+    return reports.withColumns({"week": week.cast("date"), "closes": closes, "on_time": on_time})
+
+
+def symptom_week_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                        max_files: int | None = None) -> StreamingQuery:
+    """Count the symptom reports of each week until it closes, ``OPEN_DAYS`` after its Monday.
+
+    Whether a report is in time follows from its own dates, not from how the stream
+    is cut into batches. Spark drops what it remembers of a week, ids included, once
+    reports made ``DISORDER_DAYS`` after its end come in; files may reach the stream
+    that much out of order. ``late_symptom_stream`` keeps the reports that come too late.
+    """
+    prepare(spark)
+    _disk_backed_state(spark)
+    reports = _week_of_report(_files(spark, landing, SYMPTOM_REPORT_SCHEMA, max_files)).where("on_time")
+    # A report dated ahead must not close other weeks, so none counts as later than its own entry allows.
+    until = F.least("closes", F.col("created_at") + F.make_dt_interval(F.lit(OPEN_DAYS)))
+    counts = (reports.withColumn("until", until).withWatermark("until", f"{OPEN_DAYS + DISORDER_DAYS} days")
+              .dropDuplicates(["report_id", "until"]).groupBy("week", "until")
+              .agg(F.count(F.lit(1)).alias("reports"), F.count_if(F.col("symptom_severity_label") == "Severe").alias("severe")))
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        add_load(table, _load_name(checkpoint, epoch), batch, ["week", "until"], [F.col("reports")])
+
+    return (counts.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def late_symptom_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                        max_files: int | None = None) -> StreamingQuery:
+    """Keep whole reports that came after their week had closed, or that name no date, in a table of their own."""
+    prepare(spark)
+    reports = _week_of_report(_files(spark, landing, SYMPTOM_REPORT_SCHEMA, max_files)).where("NOT on_time")
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        add_load(table, _load_name(checkpoint, epoch), batch.select(*SYMPTOM_REPORT_SCHEMA.names), ["report_id"], [F.col("created_at")])
+
+    return (reports.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_late_symptoms(spark: SparkSession, table: str) -> DataFrame:
+    """Every late report once."""
+    return read_newest(spark, table, SYMPTOM_REPORT_SCHEMA, ["report_id"], [F.col("created_at")])
+
+
+def read_symptom_weeks(spark: SparkSession, table: str, late_table: str) -> DataFrame:
+    """Per week, NULL for reports without a date: reports in time, severe ones among them, and late ones."""
+    counted = read_newest(spark, table, SYMPTOM_WEEK_SCHEMA, ["week", "until"], [F.col("reports")])
+    late = _week_of_report(read_late_symptoms(spark, late_table))
+    none = F.lit(0).cast("long")
+    both = (counted.select("week", "reports", "severe", none.alias("late"))
+            .union(late.select("week", none, none, F.lit(1).cast("long"))))
+    return both.groupBy("week").agg(*[F.sum(c).alias(c) for c in ("reports", "severe", "late")])
+
+
 def read_latest_symptoms(spark: SparkSession, table: str) -> DataFrame:
     return read_newest(spark, table, LATEST_SYMPTOM_SCHEMA, ["user_id", "symptom_name"], _newest_report())
 

@@ -149,3 +149,33 @@ def test_batch_loads_streams_and_merges_take_turns(spark, scratch, monkeypatch):
     assert held() == everything and store_files.newest_stored_date(spark, store) == days[5]
     merge_loads(spark, store, rows_per_file=40)
     assert held() == everything
+
+
+def test_weeks_of_symptom_reports_close(spark, scratch):
+    landing, weeks, late, ckpt = (f"{scratch}/{name}" for name in ("in", "weeks", "late", "ckpt"))
+    monday = TS(2024, 1, 1)
+    day = lambda n, hour=0: monday + dt.timedelta(days=n, hours=hour)
+
+    def run():
+        jobs.run_available(jobs.late_symptom_stream(spark, landing, late, f"{ckpt}-late"))
+        query = jobs.symptom_week_stream(spark, landing, weeks, ckpt)
+        jobs.run_available(query)
+        return query
+
+    ahead = (9, "u", day(300), day(2), "pain", "Mild")  # dated far ahead, which closes no other week
+    land(spark, [(1, "u", day(0), day(1), "pain", "Severe"), (1, "u", day(0), day(1), "pain", "Severe"), ahead], SYMPTOM_REPORT_SCHEMA, landing)
+    run()
+    land(spark, [(2, "u", day(6, 23), day(34, 23), "pain", "severe"), (3, "u", day(6), day(35), "pain", "Severe"),
+                 (4, "u", None, day(35), "pain", "Mild"), (5, "u", day(30), day(35), "pain", None)], SYMPTOM_REPORT_SCHEMA, landing)
+    run()
+    # Reports long after: the first week is forgotten, and a copy of a late report stays one.
+    land(spark, [(i, "u", day(i), day(i), "pain", "Mild") for i in range(100, 103)] + [(3, "u", day(6), day(35), "pain", "Severe")],
+         SYMPTOM_REPORT_SCHEMA, landing)
+    run()
+    land(spark, [(103, "u", day(103), day(103), "pain", "Mild"), (6, "u", day(1), day(103), "pain", "Mild")], SYMPTOM_REPORT_SCHEMA, landing)
+    query = run()
+    found = {r.week: (r.reports, r.severe, r.late) for r in jobs.read_symptom_weeks(spark, weeks, late).collect()}
+    assert found == {D(2024, 1, 1): (2, 1, 2), None: (0, 0, 1), D(2024, 1, 29): (1, 0, 0), D(2024, 4, 8): (4, 0, 0), D(2024, 10, 21): (1, 0, 0)}
+    assert sorted(r.report_id for r in jobs.read_late_symptoms(spark, late).collect()) == [3, 4, 6]
+    remembered = [operator["numRowsTotal"] for progress in query.recentProgress[-1:] for operator in progress["stateOperators"]]
+    assert sorted(remembered) == [1, 4]  # ids and counts of the open week alone
