@@ -193,7 +193,9 @@ def cohort_treatments(user_treatments: DataFrame, treatments: DataFrame, cohort:
     treatments gives one row of NULLs marked 'not_t2d'. The catalogue join is on
     ``treatment_id``; adaptive execution broadcasts the catalogue when it is small.
     """
-    records = (cohort.select("user_id").join(user_treatments, "user_id", "left")
+    # Cut to the cohort first, so that a small cohort is broadcast and the treatments aren't shuffled.
+    members = cohort.select("user_id")
+    records = (members.join(user_treatments.join(members, "user_id", "left_semi"), "user_id", "left")
                .withColumn("efficacy_for_purpose_label", F.explode_outer("efficacy_labels")))
     catalogue = treatment_association(treatments, condition_id, "t2d_association").select(
         "treatment_id", "treatment_name", "t2d_association")

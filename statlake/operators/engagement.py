@@ -158,22 +158,21 @@ def weekly_active_users(activity: DataFrame, users: DataFrame, feed: DataFrame,
     spark = activity.sparkSession
     feed_user_days = (feed_days(feed, tag, start, end)
                       .join(users.select("site_user_id", "user_id"), "site_user_id")
-                      .select("user_id", F.col("day").alias("calendar_date"),
-                              F.lit(True).alias("_feed")).distinct())
-    rows = (activity.where(in_range("calendar_date", start, end))
-            .join(feed_user_days, ["user_id", "calendar_date"], "left")
-            .withColumn("week", week_start("calendar_date", start)))
+                      .select("user_id", F.col("day").alias("calendar_date")))
+    rows = activity.where(in_range("calendar_date", start, end)).withColumn("week", week_start("calendar_date", start))
     tests = {
         "sessions": F.col("sessions") > 0,
         "checkins": F.col("instant_mes_day"),
         "forum_posts": F.col("forum_posts") > 0,
-        "feed": F.col("_feed"),
         "symptom_reports": F.col("symptom_reports") > 0,
         "treatment_evaluations": F.col("treatment_evaluations") > 0,
     }
     hits = F.filter(F.array(*[F.when(F.coalesce(t, F.lit(False)), F.lit(m))
                               for m, t in tests.items()]), lambda x: x.isNotNull())
-    triples = rows.select("week", "user_id", F.explode(hits).alias("measure")).distinct()
+    # Only users and days are joined to the feed; the other measures come straight from the scan.
+    in_feed = (rows.select("week", "user_id", "calendar_date").join(feed_user_days, ["user_id", "calendar_date"], "left_semi")
+               .select("week", "user_id", F.lit("feed").alias("measure")))
+    triples = rows.select("week", "user_id", F.explode(hits).alias("measure")).union(in_feed).distinct()
     counts = triples.groupBy("week", "measure").agg(F.count(F.lit(1)).alias("users"))
     spine = week_spine(spark, start, end).select(
         "week", F.explode(F.array(*[F.lit(m) for m in WEEKLY_MEASURES])).alias("measure"))

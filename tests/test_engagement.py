@@ -111,3 +111,24 @@ def test_approximations_against_exact(spark, data_dir):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * r.n <= p * r.n <= hi + 0.01 * r.n
+def test_weekly_engagement_of_two_weeks_and_an_empty_one(spark):
+    users = spark.createDataFrame([("u1", 10, "g1"), ("u2", 11, None), ("u3", 12, "g3")], "user_id string, site_user_id long, metric_guid string")
+    profiles = spark.createDataFrame([("u1", ["x"]), ("u2", ["x", "y"]), ("u3", ["y"])], "user_id string, condition_names array<string>")
+    memberships = spark.createDataFrame([(10, "B"), (10, "A"), (10, "A")], "site_user_id long, community_name string")
+    act = activity(spark, [
+        {"user_id": "u1", "calendar_date": D(2024, 1, 1), "sessions": 2, "session_minutes": 1.5, "sessions_day": True},
+        {"user_id": "u1", "calendar_date": D(2024, 1, 7), "sessions": 3, "session_minutes": 2.5, "sessions_day": True},
+        {"user_id": "u1", "calendar_date": D(2024, 1, 15), "sessions": None, "session_minutes": 4.0, "sessions_day": False},
+        {"user_id": "u2", "calendar_date": D(2024, 1, 21), "sessions": 1},
+        {"user_id": "u3", "calendar_date": D(2024, 1, 1), "sessions": 9},       # not in the cohort
+        {"user_id": "u2", "calendar_date": D(2024, 1, 22), "sessions": 9}])     # after the range
+
+    def found(**options):
+        rows = en.weekly_engagement(users, profiles, memberships, act, feed(spark), "2024-01-01", "2024-01-22", TAG, "x", **options).collect()
+        return {(r.week, r.user_id): (r.community_names, r.sessions, r.session_minutes, r.sessions_days, r.feed_days) for r in rows}
+
+    # Nobody was active in the second week. Minutes are rounded per day, half to even.
+    assert found() == {("2024-01-01", "u1"): (["A", "B"], 5, 4, 2, 1), ("2024-01-15", "u1"): (["A", "B"], None, 4, 0, 0),
+                       ("2024-01-15", "u2"): (None, 1, None, None, 0)}
+    assert found(community_pattern="b", per_membership=True)["2024-01-01", "u1"] == (["B"], 5, 4, 2, 1)
+    assert found(per_membership=True)["2024-01-01", "u1"] == (["A", "B"], 15, 12, 6, 1)
