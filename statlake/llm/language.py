@@ -29,16 +29,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.bpe import grouped
+from statlake.session import stored
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 RUNS = (1, 2, 3, 4)
 WORD = re.compile(r"[^\W\d_]+")
 KNOWN_WORDS = 200_000
-# Bounds of the training sample: documents for each label, and characters of a document in it.
-DOCUMENTS_PER_LABEL = 300
-LONGEST_TRAINING_TEXT = 20_000
 PIECES_OF_LONG_TEXT = 20
+# Values that a document's lot in the draw for the training sample can take.
+LOTS = 1 << 24
 # Texts of fewer than 4 ** 3 character runs, of up to 4 ** 4 and so on are held to limits of their own,
 # each set by at least so many passages.
 LENGTH_CLASSES = range(3, 7)
@@ -192,21 +192,40 @@ def train(texts: list[str], labels: list[str], size: int = 10, epochs: int = 3,
     return model
 
 
-def bounded(text: Column) -> Column:
-    """Texts up to the longest for training as they are; of longer ones, pieces spread evenly from start to end."""
-    piece = LONGEST_TRAINING_TEXT // PIECES_OF_LONG_TEXT
+def bounded(text: Column, longest: int) -> Column:
+    """Texts up to ``longest`` characters as they are; of longer ones, pieces spread evenly from start to end."""
+    piece = longest // PIECES_OF_LONG_TEXT
     step = (F.char_length(text) - piece) / (PIECES_OF_LONG_TEXT - 1)
     pieces = [F.substring(text, F.floor(step * i).cast("int") + 1, F.lit(piece)) for i in range(PIECES_OF_LONG_TEXT)]
-    return F.when(F.char_length(text) <= LONGEST_TRAINING_TEXT, text).otherwise(F.concat_ws(" ", *pieces))
+    return F.when(F.char_length(text) <= longest, text).otherwise(F.concat_ws(" ", *pieces))
 
 
-def train_on(docs: DataFrame) -> LanguageModel:
-    """A model from a sample of ``docs`` (doc_id, text, lang), up to the bounds above; only the sample reaches the driver."""
-    usable = (docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang", bounded(F.col("text")).alias("text"))
-              .filter(F.col("text").rlike(r"\p{L}")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = (usable.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= DOCUMENTS_PER_LABEL)
-              .select("lang", "text", "place").toPandas().sort_values(["place", "lang"]))
+def training_sample(docs: DataFrame, documents_per_label: int, longest_text: int) -> DataFrame:
+    """(lang, text, place): so many documents of each label, drawn by hash; all of a label that has fewer.
+
+    Labels are counted first. Only documents whose hash lies below a cut made for
+    their label's count are then ranked, so that the texts which meet in a task are as many
+    whatever the size of the corpus.
+    """
+    usable = (docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("lot")))
+    counts = stored(usable.groupBy(F.col("lang").alias("label")).count(), "label-counts")
+    # Twice the number wanted and some more, so that chance leaves enough.
+    drawn = (F.pmod("lot", F.lit(LOTS)) * F.col("count") < (2 * documents_per_label + 100) * LOTS)
+    order = Window.partitionBy("lang").orderBy("lot", "doc_id", "text")
+    return (usable.join(counts, F.col("lang") == F.col("label")).filter(drawn)
+            .select("doc_id", "lang", "lot", bounded(F.col("text"), longest_text).alias("text"))
+            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= documents_per_label)
+            .select("lang", "text", "place"))
+
+
+def train_on(docs: DataFrame, documents_per_label: int = 300, longest_text: int = 20_000) -> LanguageModel:
+    """A model from a sample of ``docs`` (doc_id, text, lang); only the sample reaches the driver.
+
+    It holds up to ``documents_per_label`` documents of each language, and up to
+    about ``longest_text`` characters of each, taken from all over the text.
+    """
+    sample = training_sample(docs, documents_per_label, longest_text).toPandas().sort_values(["place", "lang"])
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

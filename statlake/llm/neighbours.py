@@ -10,8 +10,10 @@ buckets in falling order of that chance until the tables together reach the
 tables are scored exactly in double precision.
 
 Buckets are cut into blocks of rows and queries into blocks of their own, so
-that no task holds a frequent vector's whole bucket. The fewer the neighbours
-stand out from other vectors, the more buckets are visited.
+that no task holds a frequent vector's whole bucket. Queries from one bucket or from buckets
+beside each other share a block, as they visit much the same buckets, and a bucket's rows are
+sent only to blocks of queries that visit it. The fewer the neighbours stand out
+from other vectors, the more buckets are visited.
 
 Vectors that are null, zero or of another length than most, or that hold null or
 non-finite values, take no part. Rows equal in id and vector count once; different
@@ -105,6 +107,15 @@ def sampled_cosine(vectors: DataFrame) -> tuple[int, float]:
     return unit.shape[1], float(np.clip(np.quantile(near.max(axis=1), 0.1), 0, 0.999))
 
 
+def in_blocks(queries: DataFrame) -> DataFrame:
+    """(id, vector, query_block) of ``queries`` (id, vector, bucket), in blocks of about ``QUERIES_IN_BLOCK`` by bucket."""
+    homes = queries.groupBy("bucket").count().toPandas().sort_values("bucket")
+    homes["before"] = homes["count"].cumsum() - homes["count"]
+    starts = queries.sparkSession.createDataFrame(homes, "bucket long, count long, before long")
+    place = F.col("before") + F.pmod(F.xxhash64("id"), "count")
+    return queries.join(starts, "bucket").select("id", "vector", F.floor(place / QUERIES_IN_BLOCK).alias("query_block"))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0.98, tables: int = 2,
             projections: int = 4, width: float = 1.5) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest found of each query among all other rows of ``vectors`` (id, vector).
@@ -125,8 +136,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0
     placed = checkpointed(rows.select("id", "vector", F.posexplode(buckets("vector")).alias("table", "bucket")))
     # At most base() ** projections rows a table, whatever the input.
     sizes = placed.groupBy("table", "bucket").count().toPandas().sort_values(["table", "bucket"])
-    queries = rows.filter(is_query)
-    query_blocks = math.ceil(queries.count() / QUERIES_IN_BLOCK)
+    queries = in_blocks(placed.filter(F.col("table") == 0).filter(is_query))
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,21 +150,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, success: float = 0
                     held = np.cumsum(own["count"].to_numpy()[order], axis=1)
                     wanted = (1 - (1 - success) ** (1 / tables)) * reached[:, -1:]
                     before = (np.pad(reached, ((0, 0), (1, 0)))[:, :-1] < wanted) | (np.pad(held, ((0, 0), (1, 0)))[:, :-1] <= k)
-                    row, place = np.nonzero(before)
-                    bucket = order[row, place]
-                    blocks = -(-own["count"].to_numpy()[bucket] // ROWS_IN_BLOCK)
-                    at = np.repeat(np.arange(len(row)), blocks)
-                    yield pd.DataFrame({"id": part["id"].to_numpy()[row[at]], "vector": part["vector"].to_numpy()[row[at]],
-                                        "table": table, "bucket": own["bucket"].to_numpy()[bucket[at]],
-                                        "block": np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks)})
+                    visited = [own["bucket"].to_numpy()[places[:n]] for places, n in zip(order, before.sum(axis=1), strict=True)]
+                    yield part.assign(table=table, buckets=visited)
 
     id_type = dict(rows.dtypes)["id"]
-    asked = (queries.mapInPandas(visits, f"id {id_type}, vector array<double>, table int, bucket long, block long")
-             .withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(max(1, query_blocks)))))
-    blocks = F.ceil(F.col("count") / ROWS_IN_BLOCK)
-    sized = placed.join(queries.sparkSession.createDataFrame(sizes, "table int, bucket long, count long"), ["table", "bucket"])
-    held = (sized.withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), blocks), "version": F.xxhash64("vector")}).drop("count")
-            .withColumn("query_block", F.explode(F.expr(f"sequence(0L, {max(0, query_blocks - 1)}L)"))))
+    visited = checkpointed(queries.mapInPandas(visits, f"id {id_type}, vector array<double>, query_block long, table int, buckets array<long>"))
+    sized = queries.sparkSession.createDataFrame(sizes, "table int, bucket long, count long").select(
+        "table", "bucket", F.ceil(F.col("count") / ROWS_IN_BLOCK).alias("blocks"))
+    in_bucket = ["table", "bucket"]
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    asked = visited.withColumn("bucket", F.explode("buckets")).drop("buckets").join(sized, in_bucket).withColumn("block", every_block)
+    pairs = (visited.select("table", F.col("query_block").alias("asking"), F.explode("buckets").alias("bucket")).distinct()
+             .join(sized, in_bucket).withColumn("block", every_block).drop("blocks"))
+    held = (placed.join(sized, in_bucket).withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), "blocks"), "version": F.xxhash64("vector")})
+            .drop("blocks").join(pairs, [*in_bucket, "block"]).withColumnRenamed("asking", "query_block"))
 
     def search(ask: pd.DataFrame, have: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple] = []

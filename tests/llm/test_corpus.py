@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from statlake.llm import components, fixity, language, lines, mixing, neighbours, simhash, winnowing
@@ -212,3 +214,40 @@ def test_repeated_rows_leave_room_for_other_neighbours(spark):
     rows = [(i, [1.0, i / 1000, 0.0, 0.0]) for i in range(12)] + [(1, [1.0, 0.001, 0.0, 0.0])] * 8
     found = neighbours.nearest(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") == 0)
     assert [r.id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_blocks_of_queries_change_no_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((300, 8)))], "id long, vector array<double>")
+    found = lambda: sorted(map(tuple, neighbours.nearest(vectors, F.col("id") % 3 == 0).collect()))
+    whole = found()
+    monkeypatch.setattr(neighbours, "QUERIES_IN_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "ROWS_IN_BLOCK", 5)
+    assert len(whole) == 500 and found() == whole
+
+
+def test_training_sample_is_bounded_and_takes_all_of_rare_labels(spark):
+    # Made-up documents: one frequent language, a rare one, and rows that can't be used.
+    rows = [(i, f"word {i}", "often") for i in range(3000)] + [(None, f"word {i}", "rare") for i in range(20)]
+    docs = spark.createDataFrame([*rows, (1, None, "never"), (2, "12", "never"), (3, "word", None)], "doc_id long, text string, lang string")
+    sample = language.training_sample(docs, 50, 1000).toPandas()
+    assert sample.groupby("lang").size().to_dict() == {"often": 50, "rare": 20}
+    assert sample["text"].is_unique and sample["text"][sample["lang"] == "often"].str[5:].astype(int).std() > 500
+
+
+def test_later_stages_keep_columns_and_rows(spark, tokenizers_dir):
+    passage = "\n".join(f"line {i} of a passage that two documents hold" for i in range(6))
+    other = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, passage, "a", 5), (2, f"{other}\n{passage}", "b", 9), (3, f"{other} end", None, 1), (3, f"{other} end", None, 1), (4, None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    deduped = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    texts = {r.doc_id: (r.text, r.n_chars) for r in deduped.collect()}
+    assert deduped.columns == docs.columns and deduped.count() == 5
+    assert texts[1] == (passage, len(passage)) and texts[2] == (other, len(other)) and texts[4] == (None, None)
+    single = corpus_pipeline.keep_one_of_near_copies(spark, deduped, "")
+    assert single.columns == docs.columns and sorted(r.doc_id for r in single.collect()) == [1, 2, 4]
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns and sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
+    encoded = {r.doc_id: r for r in corpus_pipeline.encode_texts(spark, docs, "").collect()}
+    library = Tokenizer.from_file(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    assert encoded[2].ids == library.encode(rows[1][1], add_special_tokens=False).ids and encoded[4].n_tokens == 0
