@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions.boxscore import (
     DERIVATIONS, LEADERBOARD_METRICS, LOSS, METRICS, WIN, outcome_value)
+from statlake.sources.metric_store import tasks_for
 from statlake.sources.tables import COUNTERS
 
 BOX_COLUMNS = ["slug", "date", "outcome"] + COUNTERS
@@ -60,10 +61,13 @@ def distinct_box_metrics(box: DataFrame, metrics: Sequence[str] = METRICS) -> Da
 
     Repeated landings go before the rows are reshaped, which saves most of the
     long rows that repeat. No two rows have to meet in one, however many landings
-    a player and day have.
+    a player and day have. The repeats left are looked for after the long rows are
+    shuffled, in tasks sized by rows: before, a task would hold all it makes in memory.
     """
     landings = enrich_box_scores(box).select("slug", "date", *metrics).distinct()
-    return dedup_metrics(unpivot_metrics(landings, metrics))
+    long = unpivot_metrics(landings, metrics)
+    tasks = tasks_for(box.sparkSession, box.count() * len(metrics))
+    return dedup_metrics(long.repartition(tasks, *long.columns))
 
 
 def leaderboard_order() -> list:

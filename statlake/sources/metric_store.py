@@ -30,6 +30,9 @@ MERGE_SCHEMA = "number int, folder string, loads array<string>"
 
 METRIC_COLUMNS = [f.name for f in METRIC_SCHEMA.fields]
 
+# Long rows compress so well that a shuffle partition of ordinary size holds gigabytes of them in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def unless_missing(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` sets up, or None when its path doesn't exist. Any other fault is raised."""
@@ -127,6 +130,12 @@ def balanced_by(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def tasks_for(spark: SparkSession, rows: int, groups: int | None = None) -> int:
+    """Tasks for so many long rows: all cores, but at most one for each of ``groups``, and more where a task would get too many rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, cores if groups is None else min(cores, groups), -(-rows // ROWS_PER_TASK))
+
+
 def replace_days(metrics: DataFrame, store: str, load: str | None = None) -> None:
     """Overwrite the dates present in ``metrics`` in one load, that of batch jobs by default; all else stays untouched."""
     (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statlake.operators import boxscore as ops
+from statlake.sources import metric_store
 from statlake.sources.tables import BOX_SCORE_SCHEMA, COUNTERS
 
 D = dt.date
@@ -84,6 +85,15 @@ def test_landings_of_one_key_never_meet_in_one_row(spark):
     assert "collect_" not in metrics._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_values_are_found_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(metric_store, "ROWS_PER_TASK", 19)
+    metrics = ops.distinct_box_metrics(frame(spark, [box_row(slug=f"p{i}") for i in range(30)] + [box_row(slug="p0", steals=9)]))
+    assert metrics.count() == 30 * 19 + 1
+    assert metrics.rdd.getNumPartitions() == 31
+    shuffled = metrics._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
+    assert "metric_name" not in shuffled.split("HashAggregate")[1]  # below the shuffle, only whole box scores are compared
+
+
 def test_leaderboard_ties_break_by_date_then_slug(spark):
     rows = [(f"p{i % 3}", D(2020, 1, 1 + i // 3), "points", 30.0) for i in range(12)]
     rows += [("p9", D(2020, 2, 1), "points", None), ("p0", D(2020, 1, 1), "points", 30.0)]
