@@ -136,23 +136,34 @@ def tasks_for(spark: SparkSession, rows: int, groups: int | None = None) -> int:
     return max(1, cores if groups is None else min(cores, groups), -(-rows // ROWS_PER_TASK))
 
 
+def dealt_by_day(metrics: DataFrame) -> DataFrame:
+    """Long rows in ranges of dates with about as many rows each, for a write partitioned by date.
+
+    The writer sorts what a task gets, so tasks are sized by rows, not by
+    compressed bytes. A day is cut only where a range ends or where it alone has
+    more rows than a task should get.
+    """
+    days = metrics.groupBy("date").count().agg(F.count(F.lit(1)).alias("days"), F.sum("count").alias("rows")).first()
+    tasks = tasks_for(metrics.sparkSession, days.rows or 0, days.days)
+    return metrics.select(*METRIC_COLUMNS).repartitionByRange(tasks, "date", "slug", "metric_name")
+
+
 def replace_days(metrics: DataFrame, store: str, load: str | None = None) -> None:
     """Overwrite the dates present in ``metrics`` in one load, that of batch jobs by default; all else stays untouched."""
-    (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write
+    (dealt_by_day(metrics).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("date").parquet(load_folder(store, load or batch_load(metrics.sparkSession, store))))
 
 
 def append_metrics(metrics: DataFrame, store: str) -> None:
     """Append long rows to the load of batch jobs; repeats are kept."""
-    (balanced_by(metrics.select(*METRIC_COLUMNS), "date").write.mode("append")
+    (dealt_by_day(metrics).write.mode("append")
      .partitionBy("date").parquet(load_folder(store, batch_load(metrics.sparkSession, store))))
 
 
 def replace_year_days(metrics: DataFrame, path: str) -> None:
     """Overwrite the (year, date) partitions present in ``metrics``."""
-    (balanced_by(metrics.select(*METRIC_COLUMNS).withColumn("year", F.year("date")), "year", "date")
-     .write
+    (dealt_by_day(metrics).withColumn("year", F.year("date")).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("year", "date").parquet(path))
 

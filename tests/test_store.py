@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statlake.operators import boxscore as ops
 from statlake.plans import metric_store as ms
 from statlake.sources.files import json_store_scan
+from statlake.sources import metric_store
 from statlake.sources.metric_store import read_metric_store
 from statlake.sources.tables import BOX_SCORE_SCHEMA, COUNTERS
 
@@ -54,6 +55,18 @@ def test_range_ingest_exact_bounds(spark, scratch):
     assert read_metric_store(spark, store).where(F.col("date") == D(2024, 1, 4)).count() == 19
 
 
+def test_store_writers_get_few_rows_each(spark, monkeypatch):
+    monkeypatch.setattr(metric_store, "ROWS_PER_TASK", 100)
+    rows = [(f"p{i}", dt.date(2020, 1, 1), "points", 1.0) for i in range(900)]
+    rows += [("p", dt.date(2020, 2, 1) + dt.timedelta(days=i), "points", None) for i in range(100)]
+    dealt = metric_store.dealt_by_day(spark.createDataFrame(rows, metric_store.METRIC_SCHEMA))
+    tasks = dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 1000
+    assert max(t["count"] for t in tasks) <= 200
+    one_day = spark.createDataFrame(rows[:90], metric_store.METRIC_SCHEMA)
+    assert metric_store.dealt_by_day(one_day).rdd.getNumPartitions() == 1
+
+
 def failing_from(year, monkeypatch):
     """Let loads of ``year`` and later fail, as an interrupted run would."""
     write = ms.replace_year_days
