@@ -11,7 +11,8 @@ from statlake.operators.reports import SURVEY_SCALES
 
 HEALTH_QUESTIONS = [q for q in SURVEY_SCALES if q not in SURVEY_QUESTIONS]
 # A user's symptom reports are spread over so many tasks, as one account may hold a large share of them.
-SPREAD = 32
+# Every user's treatment starts are sent to each of them, so a larger number costs more shuffling.
+SPREAD = 8
 
 
 def month_of(day: str) -> Column:
@@ -53,7 +54,9 @@ def symptom_change_after_treatment(treatments: DataFrame, reports: DataFrame) ->
                  scales.level_order("symptom_severity_label", scales.SEVERITY).alias("level")).alias("report")
     ).where(F.col("report.at").isNotNull() & F.col("report.level").isNotNull())
     span = F.size(F.filter("cuts", lambda cut: cut <= F.col("report.at")))
-    newest = (usable.join(cuts, ["user_id", "part"]).groupBy("user_id", "symptom_name", span.alias("span"))
+    newest_of_part = (usable.join(cuts, ["user_id", "part"]).groupBy("user_id", "part", "symptom_name", span.alias("span"))
+                      .agg(F.max("report").alias("report")))
+    newest = (newest_of_part.repartition("user_id").groupBy("user_id", "symptom_name", "span")
               .agg(F.max("report").alias("report"))
               .groupBy("user_id", "symptom_name").agg(F.collect_list("report").alias("newest")))
     before = F.array_max(F.filter("newest", lambda r: r["at"] < F.col("start")))["level"]

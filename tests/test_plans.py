@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from statlake.plans import box_scores as bx
 from statlake.plans import cohorts as ch
+from statlake.plans import outcomes as oc
 
 
 def physical(df) -> str:
@@ -66,3 +69,8 @@ def test_newest_rows_are_picked_before_the_first_shuffle(spark, data_dir, run):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     scan = next(part for part in plan.split("Exchange") if "start_date" in part and "FileScan" in part)
     assert "partial_max" in scan
+
+
+def test_symptom_changes_shuffle_reports_by_user_only(spark, data_dir):
+    plan = physical(oc.run_symptom_change_after_treatment(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"hashpartitioning\(user_id#\d+, symptom_name", plan)
