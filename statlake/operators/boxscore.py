@@ -61,13 +61,16 @@ def distinct_box_metrics(box: DataFrame, metrics: Sequence[str] = METRICS) -> Da
 
     Repeated landings go before the rows are reshaped, which saves most of the
     long rows that repeat. No two rows have to meet in one, however many landings
-    a player and day have. The repeats left are looked for after the long rows are
-    shuffled, in tasks sized by rows: before, a task would hold all it makes in memory.
+    a player and day have. Both times, repeats are looked for after a shuffle, in
+    tasks sized by rows: before it, a task would hold all it reads or makes in memory.
     """
-    landings = enrich_box_scores(box).select("slug", "date", *metrics).distinct()
+    spark, rows = box.sparkSession, box.count() * len(metrics)
+    landings = enrich_box_scores(box).select("slug", "date", *metrics)
+    # The second shuffle also buffers the long rows that a task makes. Fewer tasks make them than compare them, as
+    # that shuffle has a block for each pair of tasks.
+    landings = landings.repartition(tasks_for(spark, rows // 4), *landings.columns).distinct()
     long = unpivot_metrics(landings, metrics)
-    tasks = tasks_for(box.sparkSession, box.count() * len(metrics))
-    return dedup_metrics(long.repartition(tasks, *long.columns))
+    return dedup_metrics(long.repartition(tasks_for(spark, rows), *long.columns))
 
 
 def leaderboard_order() -> list:

@@ -94,6 +94,15 @@ def test_repeated_values_are_found_in_tasks_sized_by_rows(spark, monkeypatch):
     assert "metric_name" not in shuffled.split("HashAggregate")[1]  # below the shuffle, only whole box scores are compared
 
 
+def test_repeated_landings_are_found_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(metric_store, "ROWS_PER_TASK", 19)
+    metrics = ops.distinct_box_metrics(frame(spark, [box_row(slug=f"p{i % 40}") for i in range(80)]))
+    assert metrics.count() == 40 * 19
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]  # a scan task passes its rows on
+
+
 def test_leaderboard_ties_break_by_date_then_slug(spark):
     rows = [(f"p{i % 3}", D(2020, 1, 1 + i // 3), "points", 30.0) for i in range(12)]
     rows += [("p9", D(2020, 2, 1), "points", None), ("p0", D(2020, 1, 1), "points", 30.0)]
