@@ -51,6 +51,19 @@ def box_scores_to_metrics(box: DataFrame, metrics: Sequence[str] = METRICS) -> D
     return unpivot_metrics(enrich_box_scores(box), metrics)
 
 
+def metrics_to_load(box: DataFrame) -> DataFrame:
+    """``box_scores_to_metrics`` for a write that shuffles the long rows.
+
+    Such a shuffle may buffer all long rows that a task makes, so a large table is
+    first spread over more tasks, as box scores, which take far less room.
+    """
+    spark = box.sparkSession
+    tasks = tasks_for(spark, box.count() * len(METRICS) // 4)
+    if tasks > spark.sparkContext.defaultParallelism:
+        box = box.repartition(tasks, *box.columns)
+    return box_scores_to_metrics(box)
+
+
 def dedup_metrics(metrics: DataFrame) -> DataFrame:
     """Each distinct ``(slug, date, metric_name, value)`` once; NULL values count as equal."""
     return metrics.distinct()
@@ -77,6 +90,23 @@ def leaderboard_order() -> list:
     return [F.desc_nulls_last("value"), F.asc("date"), F.asc("slug")]
 
 
+def within_reach(metrics: DataFrame, k: int) -> DataFrame:
+    """``metrics`` without most rows that can't be among the ``k`` best distinct ones of their metric.
+
+    Players and days are dealt into buckets. The best values of two buckets belong to
+    different rows, so no row below the ``k``-th best of them can be ranked. A task keeps
+    one value per bucket in memory, however many rows it reads. A metric with too few
+    values for this keeps all its rows, as do rows that share the lowest value in reach.
+    """
+    bucket = F.pmod(F.xxhash64("date", "slug"), F.lit(max(1, 100 * k)))
+    best = metrics.groupBy("metric_name", bucket.alias("bucket")).agg(F.max("value").alias("value"))
+    values = F.sort_array(F.collect_list("value"), asc=False)
+    lowest = best.groupBy("metric_name").agg(F.get(values, F.lit(k - 1)).alias("value"))
+    for metric in lowest.where(F.col("value").isNotNull()).collect():
+        metrics = metrics.where((F.col("metric_name") != metric.metric_name) | (F.col("value") >= metric.value))
+    return metrics
+
+
 def metric_leaderboards(metrics: DataFrame, names: Sequence[str] = LEADERBOARD_METRICS,
                         k: int = 9) -> DataFrame:
     """The ``k`` best distinct player-games per metric, ranked 1..k.
@@ -84,10 +114,11 @@ def metric_leaderboards(metrics: DataFrame, names: Sequence[str] = LEADERBOARD_M
     Order: value descending with NULL last, then date, then slug. Exact repeats
     share a dense rank, so a partial ``dense_rank <= k`` filter runs before the
     shuffle; only the few surviving rows are deduplicated and numbered. This
-    gives the same rows as deduplicating the whole table first.
+    gives the same rows as deduplicating the whole table first. Ranking sorts all
+    rows of a task, so rows out of reach are left out before.
     """
     w = Window.partitionBy("metric_name").orderBy(*leaderboard_order())
-    candidates = (metrics.where(F.col("metric_name").isin(list(names)))
+    candidates = (within_reach(metrics.where(F.col("metric_name").isin(list(names))), k)
                   .withColumn("_dense", F.dense_rank().over(w))
                   .where(F.col("_dense") <= k).drop("_dense").distinct())
     return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))

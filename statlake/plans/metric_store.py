@@ -51,7 +51,7 @@ def ingest_day(spark: SparkSession, landed: str, store: str, day=None) -> DataFr
     day = _date(day or yesterday())
     create_metric_table(spark, store)
     rows = read_box_scores(spark, landed).where(F.col("date") == F.lit(day))
-    replace_days(ops.box_scores_to_metrics(rows), store)
+    replace_days(ops.metrics_to_load(rows), store)
     return read_metric_store(spark, store).where(F.col("date") == F.lit(day))
 
 
@@ -61,7 +61,7 @@ def ingest_range(spark: SparkSession, landed: str, store: str, start, as_of) ->
     lo, hi = F.lit(_date(start)), F.lit(_date(as_of))
     create_metric_table(spark, store)
     rows = read_box_scores(spark, landed).where((F.col("date") >= lo) & (F.col("date") < hi))
-    replace_days(ops.box_scores_to_metrics(rows), store)
+    replace_days(ops.metrics_to_load(rows), store)
     return read_metric_store(spark, store).where((F.col("date") >= lo) & (F.col("date") < hi))
 
 
@@ -77,7 +77,7 @@ def incremental_update(spark: SparkSession, landed: str, store: str, as_of) -> D
     rows = read_box_scores(spark, landed).where(F.col("date") < F.lit(_date(as_of)))
     if newest is not None:
         rows = rows.where(F.col("date") > F.lit(newest))
-    replace_days(ops.box_scores_to_metrics(rows), store)
+    replace_days(ops.metrics_to_load(rows), store)
     return read_metric_store(spark, store)
 
 
@@ -127,7 +127,7 @@ def backfill_history(spark: SparkSession, landed: str, store: str, export: str |
     def load_year(missing: list[tuple[dt.date, dt.date]]) -> None:
         for start, end in missing:
             rows = box.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-            replace_year_days(ops.box_scores_to_metrics(rows), store)
+            replace_year_days(ops.metrics_to_load(rows), store)
 
     # Year loads run a few at a time (each stages its own partitions); commits are
     # appended strictly in year order, so a restart resumes after the last

@@ -103,6 +103,16 @@ def test_repeated_landings_are_found_in_tasks_sized_by_rows(spark, monkeypatch):
     assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]  # a scan task passes its rows on
 
 
+def test_large_loads_are_reshaped_in_tasks_sized_by_rows(spark, monkeypatch):
+    box = frame(spark, [box_row(slug=f"p{i % 300}") for i in range(400)]).coalesce(1)
+    assert ops.metrics_to_load(box).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(metric_store, "ROWS_PER_TASK", 19)
+    metrics = ops.metrics_to_load(box)
+    assert metrics.count() == 400 * 19
+    assert metrics.rdd.getNumPartitions() == 100
+    assert metrics.exceptAll(ops.box_scores_to_metrics(box)).count() == 0
+
+
 def test_leaderboard_ties_break_by_date_then_slug(spark):
     rows = [(f"p{i % 3}", D(2020, 1, 1 + i // 3), "points", 30.0) for i in range(12)]
     rows += [("p9", D(2020, 2, 1), "points", None), ("p0", D(2020, 1, 1), "points", 30.0)]
@@ -119,6 +129,19 @@ def test_leaderboard_short_metric_returns_all(spark):
     assert [(r.slug, r.value) for r in board] == [("a", 3.0), ("b", None)]
 
 
+def test_leaderboard_sorts_only_rows_within_reach(spark):
+    best = [(f"p{i}", D(2020, 1, 1), "points", float(i)) for i in range(5000)] + [("p4999", D(2020, 1, 1), "points", 4999.0)] * 20
+    rows = best + [("p", D(2020, 1, 1), "points", None)] + [("p", D(2020, 1, d), "minutes", None) for d in range(1, 13)]
+    df = spark.createDataFrame(rows, "slug string, date date, metric_name string, value double")
+    reached = ops.within_reach(df, 9)
+    assert reached.where(F.col("metric_name") == "minutes").count() == 12
+    points = [r.value for r in reached.where(F.col("metric_name") == "points").collect()]
+    assert set(points) >= {4991.0 + i for i in range(9)} and len(points) < 60
+    board = ops.metric_leaderboards(df)
+    assert [r.value for r in board.orderBy("metric_name", "rank").collect()] == [None] * 9 + [4999.0 - i for i in range(9)]
+    assert ">= 49" in board._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_last_game_day_skips_gaps(spark):
     df = frame(spark, [box_row(date=D(2024, 1, 10)), box_row(slug="p2", date=D(2024, 1, 10)),
                        box_row(date=D(2024, 1, 13))])
